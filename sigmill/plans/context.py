@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmill.operators.labels import number_ratings
+from sigmill.operators.labels import insider_trade_labels, number_ratings
+from sigmill.session import shared_folder
 from sigmill.sources import readers
 from sigmill.sources.ingest import conform, number_trades
 from sigmill.sources.schemas import RATINGS
@@ -22,30 +23,51 @@ class MarketData:
     """The market tables of ``folder`` with their keys, as lazy DataFrames."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
-                 limit: float = DEFAULT_LIMIT):
+                 limit: float = DEFAULT_LIMIT, symbols: tuple[str, ...] | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.limit = limit
+        # Restricting to symbols filters every table at its scan, so the jobs run
+        # as if the tables held only these symbols.
+        self.symbols = tuple(symbols) if symbols is not None else None
+
+    def _only(self, df: DataFrame) -> DataFrame:
+        return df if self.symbols is None else readers.select_symbols(df, self.symbols)
 
     @cached_property
     def raw_trades(self) -> DataFrame:
-        return readers.read_trades(self.spark, self.folder)
+        return self._only(readers.read_trades(self.spark, self.folder))
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the shared checkpoint folder and read it from there.
+
+        Used for tables that several branches of a job read: they are computed
+        once, and a lost executor re-reads them instead of replaying lineage.
+        """
+        shared_folder(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def trades(self) -> DataFrame:
-        """Valid trades with ``row_id``."""
-        return number_trades(self.raw_trades)
+        """Valid trades with ``row_id``, materialized once."""
+        return self.materialize(number_trades(self.raw_trades))
+
+    @cached_property
+    def insider_labels(self) -> DataFrame:
+        """Buy / Hold label rows of priced trades, materialized once."""
+        return self.materialize(
+            insider_trade_labels(self.trades, self.prices, self.as_of, self.limit))
 
     @cached_property
     def prices(self) -> DataFrame:
         """Adjusted closes before ``as_of`` (the date bound reaches the scan)."""
-        return (readers.read_prices(self.spark, self.folder)
-                .where(F.col("price_date") < F.lit(self.as_of).cast("date")))
+        return self._only(readers.read_prices(self.spark, self.folder)
+                          .where(F.col("price_date") < F.lit(self.as_of).cast("date")))
 
     @cached_property
     def raw_ratings(self) -> DataFrame:
-        return readers.read_ratings(self.spark, self.folder)
+        return self._only(readers.read_ratings(self.spark, self.folder))
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -55,15 +77,15 @@ class MarketData:
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return readers.read_estimates(self.spark, self.folder)
+        return self._only(readers.read_estimates(self.spark, self.folder))
 
     @cached_property
     def statements(self) -> DataFrame:
-        return readers.read_statements(self.spark, self.folder)
+        return self._only(readers.read_statements(self.spark, self.folder))
 
     @cached_property
     def companies(self) -> DataFrame:
-        return readers.read_companies(self.spark, self.folder)
+        return self._only(readers.read_companies(self.spark, self.folder))
 
     @cached_property
     def questions(self) -> DataFrame:

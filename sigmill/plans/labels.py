@@ -77,7 +77,7 @@ def trade_peak_price(spark: SparkSession, folder: str, rows: int = 30) -> DataFr
 
 
 def insider_trade_labels_table(m: MarketData) -> DataFrame:
-    return L.insider_trade_labels(m.trades, m.prices, m.as_of, m.limit)
+    return m.insider_labels
 
 
 def insider_trade_labels(spark: SparkSession, folder: str) -> DataFrame:
