@@ -53,6 +53,7 @@ class ModelSettings:
     folds: int = 5
     n_classes: int = 2
     models: list[str] = field(default_factory=lambda: ["gbt", "random_forest", "mlp"])
+    variant: str = ""
 
 
 # ---------------------------------------------------------------- preparation
@@ -173,13 +174,19 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
     one_vs_rest = nc > 2
     gbt = (MD.boosted_trees_multiclass(settings.rounds) if one_vs_rest
            else MD.boosted_trees(settings.rounds))
-    jobs = {
-        "gbt": (gbt, train),
-        "random_forest": (MD.random_forest(settings.trees, settings.forest_depth), train),
-        "mlp": (MD.network(n_features, nc, settings.network_iterations),
-                train.where(F.coalesce(F.col("role"), F.lit("fit")) == "fit")),
+    role = F.col("role") if "role" in train.columns else F.lit(None)
+    builders = {
+        "gbt": lambda: (gbt, train),
+        "random_forest": lambda: (MD.random_forest(settings.trees, settings.forest_depth),
+                                  train),
+        "mlp": lambda: (MD.network(n_features, nc, settings.network_iterations),
+                        train.where(F.coalesce(role, F.lit("fit")) == "fit")),
     }
+    needed = [x for x in settings.models if x != "stacking"]
     stack = settings.stacking and nc == 2 and "stacking" in settings.models
+    if stack:
+        needed += [x for x in ("gbt", "random_forest") if x not in needed]
+    jobs = {name: builders[name]() for name in needed}
     if stack:
         for f in range(settings.folds):
             rest = train.where(F.col("fold") != f)
@@ -298,7 +305,7 @@ _RUNS: dict[tuple, SourceRun] = {}
 
 def _run(m: MarketData, settings: ModelSettings, prepare) -> SourceRun:
     key = (id(m.spark), m.folder, m.as_of, m.limit, m.symbols, settings.source,
-           settings.n_classes)
+           settings.n_classes, tuple(settings.models), settings.variant)
     if key in _RUNS:
         return _RUNS[key]
     trained = train_source(prepare(m), settings)
@@ -384,3 +391,30 @@ def stacking_oof_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold Hold probabilities of both base models per insider training row."""
     return insider_run(MarketData(spark, folder)).oof.select(
         "symbol", "row_id", "fold", "gbt_hold_probability", "rf_hold_probability")
+
+
+BALANCED_FOREST = ModelSettings("estimate", forest_depth=43, stacking=False, average=False,
+                                models=["random_forest"], variant="balanced")
+
+
+def prepare_balanced_filings(m: MarketData) -> DataFrame:
+    """Filing rows whose training part is balanced with synthetic minority rows.
+
+    The real stratified split and training bounds are used; test and newest
+    rows are never oversampled.
+    """
+    from sigmill.operators.oversample import smote
+    prepared = prepare_filings(m).checkpoint(eager=True)
+    train = prepared.where((F.col("split") == "train") & ~MD.has_null_feature())
+    balanced = smote(train.select("symbol", "row_id", "trend", "features")).select(
+        "symbol", F.lit(None).cast("long").alias("row_id"), "trend", "features",
+        F.lit("train").alias("split"))
+    return balanced.unionByName(prepared.where(F.col("split") != "train").select(
+        "symbol", "row_id", "trend", "features", "split"))
+
+
+def smote_forest_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest on oversampled filing rows: newest-filing call and accuracy."""
+    run = _run(MarketData(spark, folder), BALANCED_FOREST, prepare_balanced_filings)
+    return run.signals.select("symbol", F.lit("random_forest_balanced").alias("model"), "trend",
+                              "accuracy", "n_test")
