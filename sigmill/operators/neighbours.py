@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 from sigmill.operators.sequence import number_rows_bucketed
 
 
-def _projection(d_col: str = "features"):
-    # Unit direction with weights 1, 2, ..., d, so no feature is left out and
-    # features are not all weighted alike.
-    def proj(arr):
-        n = F.size(arr)
-        weighted = F.aggregate(F.zip_with(arr, F.sequence(F.lit(1), n), lambda x, i: x * i),
-                               F.lit(0.0), lambda a, b: a + b)
-        norm = F.sqrt(n * (n + 1) * (2 * n + 1) / F.lit(6.0))
-        return weighted / norm
-    return proj(F.col(d_col))
+def _projection(j: int, d_col: str = "features"):
+    """Projection on unit direction ``j``: weights ``sin(0.7 + 1.3 (i + 1) (j + 1))``.
+
+    The weights are a fixed function of the feature index, so every row of a
+    group is projected on the same direction whatever its partition.
+    """
+    arr = F.col(d_col)
+    idx = F.sequence(F.lit(1), F.size(arr))
+    weights = F.transform(idx, lambda i: F.sin(F.lit(0.7) + F.lit(1.3 * (j + 1)) * i))
+    dot = F.aggregate(F.zip_with(arr, weights, lambda x, w: x * w), F.lit(0.0),
+                      lambda a, b: a + b)
+    norm = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda a, w: a + w * w))
+    return dot / norm
 
 
 def _distance(a, b):
@@ -42,50 +45,82 @@ def _distance(a, b):
 
 
 def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_window: int = 8,
-                       max_window: int | None = None, growth: int = 4) -> DataFrame:
+                       max_window: int | None = None, growth: int = 4,
+                       directions: int = 1) -> DataFrame:
     """The ``k`` nearest other rows of each row within ``group`` by Euclidean distance.
 
     ``rows`` has ``group`` columns, ``row_id`` and ``features`` (no nulls).
     Ties on distance go to the smaller ``row_id``. With ``max_window`` the
     search stops at that window (approximate); without it, it is exact.
+    Candidates come from ``directions`` projections; a row is final once any
+    one of them proves no row outside its window can be nearer.
     Returns ``group, row_id, neighbour_rank, neighbour_row_id, distance``.
     """
-    keyed = rows.select(*group, "row_id", "features").withColumn("_t", _projection())
-    # Projections of scaled features are small; 4096 slices per unit keep each
-    # numbering window short.
-    ranked = number_rows_bucketed(keyed, group, ["_t", "row_id"],
-                                  F.floor(F.col("_t") * 4096).cast("long"), "_rank")
-    ranked = ranked.checkpoint(eager=True)
+    keyed = rows.select(*group, "row_id", "features")
+    for j in range(directions):
+        keyed = keyed.withColumn(f"_t{j}", _projection(j))
+        # Projections of scaled features are small; 4096 slices per unit keep
+        # each numbering window short.
+        keyed = number_rows_bucketed(keyed, group, [f"_t{j}", "row_id"],
+                                     F.floor(F.col(f"_t{j}") * 4096).cast("long"), f"_r{j}")
+    ranked = keyed.checkpoint(eager=True)
     sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.join(sizes, group)
-    pending = ranked.select(*group, "row_id", "features", "_t", "_rank", "_n")
+    ranked = ranked.join(sizes, group).checkpoint(eager=True)
+    pending = ranked
     done = []
     window = first_window
+    inf = F.lit(math.inf)
     while True:
         offsets = F.sequence(F.lit(-window), F.lit(window))
-        probes = pending.select(*group, "row_id", "features", "_t", "_rank", "_n",
+        probes = pending.select(*group, "row_id", "_n", *[f"_t{j}" for j in range(directions)],
+                                *[f"_r{j}" for j in range(directions)],
                                 F.explode(offsets).alias("_off"))
-        probes = probes.where((F.col("_off") != 0) & (F.col("_rank") + F.col("_off") >= 1)
-                              & (F.col("_rank") + F.col("_off") <= F.col("_n")))
-        other = ranked.select(*[F.col(g).alias(f"_o_{g}") for g in group],
-                              F.col("row_id").alias("neighbour_row_id"),
-                              F.col("features").alias("_o_features"), F.col("_t").alias("_o_t"),
-                              F.col("_rank").alias("_o_rank"))
-        cond = [probes[g] == other[f"_o_{g}"] for g in group]
-        cond.append(probes["_rank"] + probes["_off"] == other["_o_rank"])
-        pairs = probes.join(other, reduce(lambda a, b: a & b, cond)).select(
-            *group, "row_id", "_t", "_rank", "_n", "_off", "neighbour_row_id", "_o_t",
-            _distance(F.col("features"), F.col("_o_features")).alias("distance"))
-        best = pairs.groupBy(*group, "row_id", "_rank", "_n").agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbour_row_id"))), 1, k)
+        probes = probes.where(F.col("_off") != 0)
+        found = []
+        for j in range(directions):
+            other = ranked.select(*[F.col(g).alias(f"_o_{g}") for g in group],
+                                  F.col("row_id").alias("neighbour_row_id"),
+                                  F.col(f"_t{j}").alias("_o_t"), F.col(f"_r{j}").alias("_o_rank"))
+            cond = [probes[g] == other[f"_o_{g}"] for g in group]
+            cond.append(probes[f"_r{j}"] + probes["_off"] == other["_o_rank"])
+            found.append(probes.join(other, reduce(lambda a, b: a & b, cond)).select(
+                *group, "row_id", "neighbour_row_id",
+                F.when(F.col("_off") == -window, F.col(f"_t{j}") - F.col("_o_t"))
+                .alias(f"_lo{j}"),
+                F.when(F.col("_off") == window, F.col("_o_t") - F.col(f"_t{j}"))
+                .alias(f"_hi{j}")))
+        cands = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+        gaps = []
+        for j in range(directions):
+            gaps += [F.min(f"_lo{j}").alias(f"_lo{j}"), F.min(f"_hi{j}").alias(f"_hi{j}")]
+        per_pair = cands.groupBy(*group, "row_id", "neighbour_row_id").agg(*gaps)
+        feats = ranked.select(*[F.col(g).alias(f"_f_{g}") for g in group],
+                              F.col("row_id").alias("_f_row"), F.col("features").alias("_fa"))
+        featn = ranked.select(*[F.col(g).alias(f"_g_{g}") for g in group],
+                              F.col("row_id").alias("_g_row"), F.col("features").alias("_fb"))
+        cond_a = [per_pair[g] == feats[f"_f_{g}"] for g in group] + [
+            per_pair["row_id"] == feats["_f_row"]]
+        pairs = per_pair.join(feats, reduce(lambda a, b: a & b, cond_a))
+        cond_b = [pairs[g] == featn[f"_g_{g}"] for g in group] + [
+            pairs["neighbour_row_id"] == featn["_g_row"]]
+        pairs = pairs.join(featn, reduce(lambda a, b: a & b, cond_b)).withColumn(
+            "distance", _distance(F.col("_fa"), F.col("_fb")))
+        # Distances equal in exact arithmetic can differ in the last bits; they
+        # are ordered on 12 decimals so such ties go to the smaller row_id.
+        best = pairs.groupBy(*group, "row_id").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct(
+                F.round("distance", 12).alias("_key"), "neighbour_row_id", "distance"))), 1, k)
             .alias("_best"),
-            F.min(F.when(F.col("_off") == -window, F.col("_t") - F.col("_o_t"))).alias("_gap_lo"),
-            F.min(F.when(F.col("_off") == window, F.col("_o_t") - F.col("_t"))).alias("_gap_hi"))
-        inf = F.lit(math.inf)
-        gap = F.least(F.coalesce("_gap_lo", inf), F.coalesce("_gap_hi", inf))
+            F.count(F.lit(1)).alias("_seen"),
+            *[F.min(f"_lo{j}").alias(f"_lo{j}") for j in range(directions)],
+            *[F.min(f"_hi{j}").alias(f"_hi{j}") for j in range(directions)])
+        best = best.join(sizes, group)
+        gap = F.greatest(*[F.least(F.coalesce(f"_lo{j}", inf), F.coalesce(f"_hi{j}", inf))
+                           for j in range(directions)]) if directions > 1 else F.least(
+            F.coalesce("_lo0", inf), F.coalesce("_hi0", inf))
         kth = F.element_at("_best", -1)["distance"]
-        whole = (F.col("_rank") - window <= 1) & (F.col("_rank") + window >= F.col("_n"))
-        final = whole | ((F.size("_best") >= k) & (gap > kth))
+        whole = F.col("_seen") >= F.col("_n") - 1
+        final = whole | ((F.size("_best") >= k) & (gap > kth + F.lit(1e-9)))
         if max_window is not None and window >= max_window:
             final = F.lit(True)
         best = best.withColumn("_final", final).checkpoint(eager=True)
@@ -102,6 +137,15 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
         F.col("_nb.distance").alias("distance"))
 
 
+def approximate_neighbours(rows: DataFrame, group: list[str], k: int = 5) -> DataFrame:
+    """Neighbour search over four projections that stops at 128 ranks either side.
+
+    Rows whose neighbourhood is not settled by then keep the nearest rows
+    found, so the cost per row is bounded whatever the data.
+    """
+    return nearest_neighbours(rows, group, k, first_window=32, max_window=128, directions=4)
+
+
 def minority_rows(rows: DataFrame, label: str = "trend") -> DataFrame:
     """Rows of each symbol's smaller class; symbols with equal classes give none."""
     counts = rows.groupBy("symbol", label).agg(F.count(F.lit(1)).alias("_c"))
