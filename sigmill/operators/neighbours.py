@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmill.operators.sequence import number_rows_bucketed
+from sigmill.session import materialize
 
 
 def _projection(j: int, d_col: str = "features"):
@@ -63,9 +64,9 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
         # each numbering window short.
         keyed = number_rows_bucketed(keyed, group, [f"_t{j}", "row_id"],
                                      F.floor(F.col(f"_t{j}") * 4096).cast("long"), f"_r{j}")
-    ranked = keyed.checkpoint(eager=True)
+    ranked = materialize(keyed, "neighbour_ranks")
     sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.join(sizes, group).checkpoint(eager=True)
+    ranked = materialize(ranked.join(sizes, group), "neighbour_ranks")
     pending = ranked
     done = []
     window = first_window
@@ -123,7 +124,7 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
         final = whole | ((F.size("_best") >= k) & (gap > kth + F.lit(1e-9)))
         if max_window is not None and window >= max_window:
             final = F.lit(True)
-        best = best.withColumn("_final", final).checkpoint(eager=True)
+        best = materialize(best.withColumn("_final", final), "neighbour_round")
         done.append(best.where("_final").select(*group, "row_id", "_best"))
         unresolved = best.where(~F.col("_final")).select(*group, "row_id")
         if unresolved.isEmpty():

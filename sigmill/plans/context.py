@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmill.operators.labels import insider_trade_labels, number_ratings
-from sigmill.session import shared_folder
+from sigmill.session import materialize
 from sigmill.sources import readers
 from sigmill.sources.ingest import conform, number_trades
 from sigmill.sources.schemas import RATINGS
@@ -45,8 +45,7 @@ class MarketData:
         Used for tables that several branches of a job read: they are computed
         once, and a lost executor re-reads them instead of replaying lineage.
         """
-        shared_folder(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df, "market")
 
     @cached_property
     def trades(self) -> DataFrame:

@@ -6,7 +6,7 @@ training rows of the symbols passed in, then score the test rows and the
 newest rows. ``signals`` gives, per symbol and model, the call on the newest
 row, the hold-out accuracy and the number of test rows.
 
-The prepared table is checkpointed to the shared folder before fitting: every
+The prepared table is written to the shared folder before fitting: every
 fit reads it many times, and the checkpoint also cuts the lineage so a lost
 executor never replays the label pipeline.
 """
@@ -31,7 +31,7 @@ from sigmill.operators.labels import filing_order
 from sigmill.plans.context import MarketData
 from sigmill.plans.features import (filing_feature_table, insider_feature_table,
                                     insider_rows, rating_feature_table)
-from sigmill.session import new_output_path, shared_folder
+from sigmill.session import materialize, new_output_path, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,15 @@ class ModelSettings:
 # ---------------------------------------------------------------- preparation
 
 def global_codes(rows: DataFrame) -> DataFrame:
-    """Every symbol mapped to the sorted union of all codes: one fixed width."""
-    union = rows.agg(F.array_sort(F.collect_set("transactionCode")).alias("codes"))
-    return rows.select("symbol").distinct().crossJoin(union)
+    """Every symbol mapped to the sorted union of all codes: one fixed width.
+
+    Transaction codes form a short vocabulary, so the distinct codes are the
+    one list that is brought to the driver, to become a literal array.
+    """
+    codes = sorted(r[0] for r in rows.select("transactionCode").distinct().collect()
+                   if r[0] is not None)
+    union = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
+    return rows.select("symbol").distinct().select("symbol", union.alias("codes"))
 
 
 def _scaled(labelled_split: DataFrame, latest: DataFrame) -> DataFrame:
@@ -82,9 +88,9 @@ def prepare_insider(m: MarketData, three_way: bool = False, folds: int = 5) -> D
     else:
         rows = insider_rows(m)
         feats = insider_feature_table(m, global_codes(rows))
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats, "insider_features")
     labelled = feats.where(F.col("trend").isNotNull() & ~F.col("latest"))
-    split = SP.stratified_split(labelled).checkpoint(eager=True)
+    split = materialize(SP.stratified_split(labelled), "insider_split")
     roles = SP.validation_tail_by_hash(split).select(
         F.col("symbol").alias("_r_symbol"), F.col("row_id").alias("_r_row"), "role")
     fold = SP.stacking_folds(split, folds).select(
@@ -158,7 +164,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
     """Fit the source's models on its training rows and score test and latest rows."""
     spark = prepared.sparkSession
     shared_folder(spark)
-    prepared = prepared.checkpoint(eager=True)
+    prepared = materialize(prepared, f"{settings.source}_prepared")
     labelled_symbols = prepared.where(F.col("trend").isNotNull()).select("symbol").distinct()
     dropped = prepared.where(MD.has_null_feature())
     clean = MD.with_vector(_finalise(prepared.where(~MD.has_null_feature())))
@@ -211,7 +217,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
                 F.col("probability")[1].alias("rf_hold_probability"))
             oof_parts.append(g.join(r, (g["symbol"] == r["_s"]) & (g["row_id"] == r["_r"]))
                              .drop("_s", "_r"))
-        oof = reduce(DataFrame.unionByName, oof_parts).checkpoint(eager=True)
+        oof = materialize(reduce(DataFrame.unionByName, oof_parts), "oof")
         meta_rows = oof.withColumn("meta_vec", array_to_vector(
             F.array("gbt_hold_probability", "rf_hold_probability")))
         meta = MD.meta_logistic(oof.count()).fit(meta_rows)
@@ -259,9 +265,8 @@ def signals(trained: TrainedSource, models: list[str], source: str) -> DataFrame
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("_acc"))
     calls = preds.where(F.col("split") == "latest").groupBy("symbol", "model").agg(
         F.first("prediction").alias("trend"))
-    model_names = trained.labelled_symbols.sparkSession.createDataFrame(
-        [(m,) for m in models], "model string")
-    grid = trained.labelled_symbols.crossJoin(model_names)
+    grid = trained.labelled_symbols.select(
+        "symbol", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
     return (grid.join(calls, ["symbol", "model"], "left").join(test, ["symbol", "model"], "left")
             .select(F.lit(source).alias("source"), "symbol", "model", "trend",
                     round_half_even_2("_acc").alias("accuracy"),
@@ -404,7 +409,7 @@ def prepare_balanced_filings(m: MarketData) -> DataFrame:
     rows are never oversampled.
     """
     from sigmill.operators.oversample import smote
-    prepared = prepare_filings(m).checkpoint(eager=True)
+    prepared = materialize(prepare_filings(m), "filings_prepared")
     train = prepared.where((F.col("split") == "train") & ~MD.has_null_feature())
     balanced = smote(train.select("symbol", "row_id", "trend", "features")).select(
         "symbol", F.lit(None).cast("long").alias("row_id"), "trend", "features",

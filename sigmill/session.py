@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "sigmill",
@@ -56,3 +56,16 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder for one written table of one run."""
     return f"{shared_folder(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Tables that several branches of a job read are computed once this way, and
+    the read-back plan starts from files, so a lost executor re-reads them
+    instead of replaying the lineage that produced them. Parquet keeps the
+    write columnar and single-pass.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
