@@ -104,12 +104,21 @@ def trade_calendar_rows(priced: DataFrame, history: DataFrame, rows: int = 30) -
 
 
 def trade_price_calendar(priced: DataFrame, history: DataFrame) -> DataFrame:
-    """Trades right-joined onto every trading day of their symbol's history."""
+    """Trades right-joined onto every trading day of their symbol's history.
+
+    Written as an inner join (days with trades) plus an anti join (days
+    without), so adaptive execution may split a day holding very many trades
+    of one symbol; an outer join could not split its non-preserved side.
+    """
     h = history.alias("h")
     t = priced.select("symbol", "filingDate", "row_id", "transactionPrice").alias("t")
-    return (h.join(t, (F.col("h.symbol") == F.col("t.symbol"))
-                   & (F.col("h.price_date") == F.col("t.filingDate")), "left")
-            .select("h.symbol", "h.price_date", "h.adj_close", "t.row_id", "t.transactionPrice"))
+    on = (F.col("h.symbol") == F.col("t.symbol")) & (F.col("h.price_date") == F.col("t.filingDate"))
+    traded = h.join(t, on).select("h.symbol", "h.price_date", "h.adj_close", "t.row_id",
+                                  "t.transactionPrice")
+    quiet = h.join(t, on, "left_anti").select(
+        "symbol", "price_date", "adj_close", F.lit(None).cast("long").alias("row_id"),
+        F.lit(None).cast("double").alias("transactionPrice"))
+    return traded.unionByName(quiet)
 
 
 def insider_trade_labels(trades: DataFrame, prices: DataFrame, as_of, limit: float = 5.0,

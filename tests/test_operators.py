@@ -173,6 +173,7 @@ def test_rounding_half_to_even(spark):
 
 
 def test_question_and_answer_text(spark):
+    # Questions and replies below are made up for the test.
     q = spark.createDataFrame([(1, None), (2, ""), (3, " "), (4, 'say "hi"')],
                               "id long, q string")
     rows = q.select("id", TX.question_accepted("q").alias("ok"),
