@@ -114,14 +114,17 @@ def training_bounds(rows: DataFrame, is_train) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("pos", "lo", "hi"))).alias("bounds")))
 
 
-def min_max_scale(rows: DataFrame, bounds: DataFrame, out: str = "features") -> DataFrame:
+def min_max_scale(rows: DataFrame, bounds: DataFrame, out: str = "features",
+                  keep_unbounded: bool = False) -> DataFrame:
     """Scale ``features`` with per-symbol bounds: ``(x - lo) / (hi - lo)``.
 
     A zero range divides by 1; nothing is clipped, so rows outside the
-    training range leave [0, 1]. Symbols without bounds are dropped.
+    training range leave [0, 1]. Symbols without bounds (no training rows) are
+    dropped, or kept with null features when ``keep_unbounded``.
     """
     b = bounds.select(F.col("symbol").alias("_b_symbol"), "bounds")
-    joined = rows.join(b, rows["symbol"] == b["_b_symbol"]).drop("_b_symbol")
+    joined = rows.join(b, rows["symbol"] == b["_b_symbol"],
+                       "left" if keep_unbounded else "inner").drop("_b_symbol")
 
     def scale(x, bd):
         span = bd["hi"] - bd["lo"]

@@ -32,7 +32,8 @@ def with_vector(rows: DataFrame, features: str = "features", out: str = "vec") -
 
 
 def has_null_feature(features: str = "features"):
-    return F.exists(F.col(features), lambda x: x.isNull() | F.isnan(x))
+    """True when the feature array is missing or holds a null or NaN."""
+    return F.coalesce(F.exists(F.col(features), lambda x: x.isNull() | F.isnan(x)), F.lit(True))
 
 
 def boosted_trees(rounds: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 42):

@@ -73,7 +73,9 @@ def global_codes(rows: DataFrame) -> DataFrame:
 def _scaled(labelled_split: DataFrame, latest: DataFrame) -> DataFrame:
     rows = labelled_split.unionByName(latest, allowMissingColumns=True)
     bounds = FE.training_bounds(rows, F.col("split") == "train")
-    return FE.min_max_scale(rows, bounds)
+    # A symbol without training rows keeps its rows, unscaled to null: they are
+    # reported as rows left out, and the symbol still gets its signal rows.
+    return FE.min_max_scale(rows, bounds, keep_unbounded=True)
 
 
 def prepare_insider(m: MarketData, three_way: bool = False, folds: int = 5) -> DataFrame:
