@@ -73,7 +73,8 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
     inf = F.lit(math.inf)
     while True:
         offsets = F.sequence(F.lit(-window), F.lit(window))
-        probes = pending.select(*group, "row_id", "_n", *[f"_t{j}" for j in range(directions)],
+        probes = pending.select(*group, "row_id", "_n", "features",
+                                *[f"_t{j}" for j in range(directions)],
                                 *[f"_r{j}" for j in range(directions)],
                                 F.explode(offsets).alias("_off"))
         probes = probes.where(F.col("_off") != 0)
@@ -81,11 +82,13 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
         for j in range(directions):
             other = ranked.select(*[F.col(g).alias(f"_o_{g}") for g in group],
                                   F.col("row_id").alias("neighbour_row_id"),
+                                  F.col("features").alias("_o_features"),
                                   F.col(f"_t{j}").alias("_o_t"), F.col(f"_r{j}").alias("_o_rank"))
             cond = [probes[g] == other[f"_o_{g}"] for g in group]
             cond.append(probes[f"_r{j}"] + probes["_off"] == other["_o_rank"])
             found.append(probes.join(other, reduce(lambda a, b: a & b, cond)).select(
                 *group, "row_id", "neighbour_row_id",
+                _distance(F.col("features"), F.col("_o_features")).alias("distance"),
                 F.when(F.col("_off") == -window, F.col(f"_t{j}") - F.col("_o_t"))
                 .alias(f"_lo{j}"),
                 F.when(F.col("_off") == window, F.col("_o_t") - F.col(f"_t{j}"))
@@ -94,18 +97,8 @@ def nearest_neighbours(rows: DataFrame, group: list[str], k: int = 5, first_wind
         gaps = []
         for j in range(directions):
             gaps += [F.min(f"_lo{j}").alias(f"_lo{j}"), F.min(f"_hi{j}").alias(f"_hi{j}")]
-        per_pair = cands.groupBy(*group, "row_id", "neighbour_row_id").agg(*gaps)
-        feats = ranked.select(*[F.col(g).alias(f"_f_{g}") for g in group],
-                              F.col("row_id").alias("_f_row"), F.col("features").alias("_fa"))
-        featn = ranked.select(*[F.col(g).alias(f"_g_{g}") for g in group],
-                              F.col("row_id").alias("_g_row"), F.col("features").alias("_fb"))
-        cond_a = [per_pair[g] == feats[f"_f_{g}"] for g in group] + [
-            per_pair["row_id"] == feats["_f_row"]]
-        pairs = per_pair.join(feats, reduce(lambda a, b: a & b, cond_a))
-        cond_b = [pairs[g] == featn[f"_g_{g}"] for g in group] + [
-            pairs["neighbour_row_id"] == featn["_g_row"]]
-        pairs = pairs.join(featn, reduce(lambda a, b: a & b, cond_b)).withColumn(
-            "distance", _distance(F.col("_fa"), F.col("_fb")))
+        pairs = (cands.groupBy(*group, "row_id", "neighbour_row_id")
+                 .agg(F.min("distance").alias("distance"), *gaps)) if directions > 1 else cands
         # Distances equal in exact arithmetic can differ in the last bits; they
         # are ordered on 12 decimals so such ties go to the smaller row_id.
         best = pairs.groupBy(*group, "row_id").agg(
