@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmill.llm.chat import format_chats, message_parts, read_loss_text, read_turns
+from sigmill.llm.decontaminate import find_leaks
+from sigmill.llm.language import identify
 from sigmill.llm.mixing import mix_sources
 from sigmill.llm.ngram_join import near_copy_components
+from sigmill.llm.perplexity import keep_fluent
 from sigmill.llm.sharding import in_virtual_slots, new_map, sharded, slot_sizes
+from sigmill.llm.toxicity import learn, score_toxicity
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +60,34 @@ def chat_digest(messages: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language and whether it is sure enough to keep."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return identify(docs, declared=F.col("lang"), suffix=F.lit(None).cast("string"), host=F.col("source"))
+
+
+def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of text labelled good, and whether to keep it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
+            .select("doc_id", F.lit(True).alias("good")).distinct())
+    return keep_fluent(docs.join(good, "doc_id", "left"), F.col("good"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learnt from two thirds of the labels; the rest is for testing."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = (spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+              .select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic")))
+    model = learn(docs.where(~held_out).select(F.col("doc_id").alias("id"), "text"), labels)
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, whole or edited, with the share of the item found."""
+    return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"),
+                      spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -26,16 +26,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+SPACES = [32, *range(9, 14)]
+PUNCTUATION = [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]
+
+
+def _byte_values(ignored: list[int]) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
-    values[[32, *range(9, 14)]] = 0
-    if fold_case:
-        values[65:91] = values[97:123]
+    values[65:91] = values[97:123]
+    values[ignored] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-_IS_SPACE = _VALUES[False] == 0
+_EXACT = _byte_values(SPACES)
+_LETTERS = _byte_values(SPACES + PUNCTUATION)
+_IS_SPACE = _EXACT == 0
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -80,14 +84,17 @@ def word_starts(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_hashes(offsets: np.ndarray, data: np.ndarray,
-                fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and each row's first index among them."""
+                letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and each row's first index among them.
+
+    A-Z count as a-z. With ``letters``, punctuation after a word is ignored too.
+    """
     starts, rows = word_starts(offsets, data)
     if not len(starts):
         return np.zeros(0, np.uint64), rows
     power, inverse = _power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[fold_case][data] * power[:len(data)], out=total[1:])
+    np.cumsum((_LETTERS if letters else _EXACT)[data] * power[:len(data)], out=total[1:])
     ends = np.append(starts[1:], len(data))
     return mix((total[ends] - total[starts]) * inverse[starts]), rows
 
@@ -118,3 +125,44 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(words[a:b], int(b - a)) + np.uint64(b - a)
             else:
                 yield np.zeros(0, np.uint64)
+
+
+CLASSES = 64
+TRIGRAMS = CLASSES ** 3
+
+
+def _byte_classes(fold_case: bool) -> np.ndarray:
+    """a-z, capitals, digits, stop, comma, other marks, symbols, space, line end, UTF-8 heads and tails."""
+    classes = np.zeros(256, np.int32)
+    classes[97:123] = np.arange(26)
+    classes[65:91] = np.arange(26) if fold_case else 26
+    classes[48:58] = 27
+    classes[PUNCTUATION] = 31
+    for byte, kind in ((".", 28), (",", 29), ("!", 30), ("?", 30), (";", 30), (":", 30), ("'", 30), ("\n", 33)):
+        classes[ord(byte)] = kind
+    classes[:33] = np.where(np.arange(33) == 10, 33, 32)
+    classes[128:192] = 35 + np.arange(64) % 29
+    classes[192:] = 34
+    return classes
+
+
+_CLASSES = {fold: _byte_classes(fold) for fold in (False, True)}
+
+
+def trigram_codes(offsets: np.ndarray, data: np.ndarray,
+                  fold_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code (below ``TRIGRAMS``) of the three bytes from each position on, and where each row's begin and end."""
+    if len(data) < 3:
+        none = np.zeros(len(offsets) - 1, np.int64)
+        return np.zeros(0, np.int32), none, none
+    c = _CLASSES[fold_case][data]
+    codes = (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+    begin = np.minimum(offsets[:-1], len(codes))
+    return codes, begin, np.maximum(begin, np.minimum(offsets[1:] - 2, len(codes)))
+
+
+def row_sums(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` from each ``begin`` up to ``end``."""
+    total = np.zeros(len(values) + 1, np.float64)
+    np.cumsum(values, out=total[1:], dtype=np.float64)
+    return total[end] - total[begin]
