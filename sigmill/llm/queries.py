@@ -11,6 +11,7 @@ from sigmill.llm.language import identify
 from sigmill.llm.mixing import mix_sources
 from sigmill.llm.ngram_join import near_copy_components
 from sigmill.llm.perplexity import keep_fluent
+from sigmill.llm.quality_rules import judge
 from sigmill.llm.sharding import in_virtual_slots, new_map, sharded, slot_sizes
 from sigmill.llm.toxicity import learn, score_toxicity
 
@@ -91,3 +92,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, whole or edited, with the share of the item found."""
     return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"),
                       spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text counts, a plain base check and the verdict of the weakly supervised rules."""
+    judged = judge(spark.read.parquet(f"{folder}/documents.parquet"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
