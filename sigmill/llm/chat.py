@@ -57,7 +57,7 @@ def _flat(part: Column) -> Column:
 
 def _tokens(part: Column) -> Column:
     """Tokens that a placeholder expands to; missing measures count as one unit."""
-    patches = lambda side: F.ceil(F.coalesce(side, F.lit(1)) / IMAGE_PATCH)
+    patches = lambda side: F.ceil(F.coalesce(side, F.lit(1)) / IMAGE_PATCH)
     return (F.when(part["kind"] == "image", patches(part["width"]) * patches(part["height"]))
             .when(part["kind"] == "audio", F.ceil(F.coalesce(part["seconds"], F.lit(1.0)) * AUDIO_TOKENS_PER_SECOND))
             .otherwise(F.coalesce(part["pages"], F.lit(1)) * DOCUMENT_TOKENS_PER_PAGE).cast("long"))

@@ -45,7 +45,7 @@ def _words_under(starts: Column) -> Column:
 
 def _repeated_starts(placed: Column) -> Column:
     """Starts, in order, of windows that equal a neighbour in ``placed``, which is sorted by window."""
-    same = lambda x, i: (F.get(placed, i - 1)["window"].eqNullSafe(x["window"])
+    same = lambda x, i: (F.get(placed, i - 1)["window"].eqNullSafe(x["window"])
                          | F.get(placed, i + 1)["window"].eqNullSafe(x["window"]))
     return F.sort_array(F.transform(F.filter(placed, same), lambda x: x["start"]))
 
@@ -58,7 +58,7 @@ def repeated_words(hashes: Column) -> Column:
     """
     windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW),
                           lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
-    placed = lambda w: F.sort_array(F.transform(
+    placed = lambda w: F.sort_array(F.transform(
         w, lambda x, i: F.struct(x.alias("window"), i.alias("start"))))
     counted = _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(
         _let(_let(placed(w), _repeated_starts), _words_under)))

@@ -11,6 +11,7 @@ from sigmill.llm.language import identify
 from sigmill.llm.mixing import mix_sources
 from sigmill.llm.ngram_join import near_copy_components
 from sigmill.llm.perplexity import keep_fluent
+from sigmill.llm.personal_data import find_personal_data
 from sigmill.llm.quality_rules import judge
 from sigmill.llm.sharding import in_virtual_slots, new_map, sharded, slot_sizes
 from sigmill.llm.toxicity import learn, score_toxicity
@@ -100,3 +101,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the certain spans, and all spans."""
+    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = F.filter("spans", lambda s: s["certain"])
+    number_of = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long")
+    counts = [number_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
