@@ -16,16 +16,17 @@ prefix are compared.
    exactly: each group outside the shingle's main component with all the
    others. Pairs inside one component cannot change the result.
 
-Pairs pass the size filter and a bitmap filter (the Hamming distance of two
-parity bitmaps never exceeds the sets' symmetric difference) before whole sets
-are fetched to verify them. Sets are held as 64-bit shingle hashes.
+Pairs pass the size filter and two bitmap filters (the Hamming distance of two
+parity bitmaps never exceeds the sets' symmetric difference; the first bitmap
+is small, the second grows with the set) before whole sets are fetched to
+verify them. Sets are held as 64-bit shingle hashes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmill.llm.components import connected_components
@@ -34,7 +35,7 @@ from sigmill.session import materialize
 
 BITMAP_WORDS = 8
 BITS = [f"bits{i}" for i in range(BITMAP_WORDS)]
-PROFILE = ("id long, n_shingles long, set_id long, prefix array<long>, "
+PROFILE = ("id long, n_shingles long, set_id long, prefix array<long>, parity array<long>, "
            + ", ".join(f"{b} long" for b in BITS))
 
 
@@ -70,6 +71,12 @@ def common_shingles(docs: DataFrame, width: int, most: int) -> tuple[np.ndarray,
     return values[order], rows["n"].to_numpy(np.int64)[order]
 
 
+def parity_bits(grams: np.ndarray, size: int) -> np.ndarray:
+    """Bitmap of ``size`` bits, a power of two: how often each value of the low bits occurs, modulo 2."""
+    counts = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def profiles(docs: DataFrame, width: int, share: int,
              common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Size, set hash, parity bitmap and prefix of every document's shingle set.
@@ -89,37 +96,59 @@ def profiles(docs: DataFrame, width: int, share: int,
     def profiled(batches):
         seen = set()
         for batch in batches:
-            sizes, sets, prefixes, bits = [], [], [], []
+            sizes, sets, prefixes, wide, bits = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 n = len(grams)
                 key = int(mix(mix(grams).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None
                 sizes.append(n)
                 sets.append(key)
                 prefixes.append(None if not n or key in seen else prefix(grams).view(np.int64))
+                wide.append(None if key in seen else parity_bits(grams, max(64, 1 << (2 * n).bit_length())))
                 seen.add(key)
-                parity = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS)
-                bits.append(np.packbits((parity & 1).astype(np.uint8)).view(np.int64))
+                bits.append(parity_bits(grams, 64 * BITMAP_WORDS))
             columns = np.array(bits, np.int64).reshape(len(sizes), BITMAP_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())),
                  *(pa.array(columns[:, i]) for i in range(BITMAP_WORDS))],
-                ["id", "n_shingles", "set_id", "prefix", *BITS])
+                ["id", "n_shingles", "set_id", "prefix", "parity", *BITS])
 
     return docs.select("id", "text").mapInArrow(profiled, PROFILE)
 
 
-def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of the documents given."""
+FILTER_BITS = 26
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bitmap over hashes of the ids: 2^26 bits, gathered as at most 2^20 numbers."""
+    at = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
+    rows = (ids.groupBy(F.shiftright(at, 6).alias("place"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits")).toPandas())
+    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    words[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return words
+
+
+def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of documents (id, text) whose id passes a bitmap of ``ids``.
+
+    The bitmap saves moving all texts to join them with the ids; what it lets
+    through by chance is dropped when the sets are joined.
+    """
+    words = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
+
     def listed(batches):
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), width))
+            at = np.asarray(batch.column(0))
+            wanted = (words.value[at >> 6] >> (at & 63)) & 1 == 1
+            sets = [g for g in shingle_sets(batch.column(1).filter(pa.array(wanted)), width) if len(g)]
             keys = [int(mix(mix(g).sum(keepdims=True) + np.uint64(len(g))).view(np.int64)[0]) for g in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array([g.view(np.int64) for g in sets], pa.list_(pa.int64()))],
                 ["set_id", "shingles"])
 
-    return docs.select("text").mapInArrow(listed, "set_id long, shingles array<long>")
+    at = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS)).alias("at")
+    return docs.select(at, "text").mapInArrow(listed, "set_id long, shingles array<long>")
 
 
 def _may_link(share: int) -> Column:
@@ -130,12 +159,29 @@ def _may_link(share: int) -> Column:
             & (distance * (100 + share) <= total * (100 - share)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+def _close(pairs: DataFrame, groups: DataFrame, share: int) -> DataFrame:
+    """Pairs whose large bitmaps allow a link; the longer one, at most twice as long, is folded first."""
+    xor = lambda p, q: p.bitwiseXOR(q)
+    fold = lambda x, y: F.when(F.size(x) > F.size(y), F.zip_with(
+        F.slice(x, 1, F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)), xor)).otherwise(F.col(x))
+    distance = F.aggregate(F.zip_with(fold("x", "y"), fold("y", "x"), xor), F.lit(0), lambda n, w: n + F.bit_count(w))
+    side = lambda name, bits: groups.select(F.col("set_id").alias(name), F.col("parity").alias(bits),
+                                            F.col("n_shingles").alias(f"n_{name}"))
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+            .where(distance * (100 + share) <= (F.col("n_a") + F.col("n_b")) * (100 - share)).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, groups: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
     """Those of the pairs (a, b) of set ids that link."""
+    pairs = materialize(_close(pairs, groups, share), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = materialize(whole_sets(docs, groups.join(ends, "set_id", "left_semi"), width), "sets")
+    sets = sets.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
     shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(100 * shared >= share * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    return materialize(
+        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+        .where(100 * shared >= share * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
 
 
 def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -152,30 +198,28 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     rows = materialize(profiles(docs, width, share, common_shingles(docs, width, common)), "profiles")
     linkable = rows.where("id is not null and set_id is not null")
 
-    postings = linkable.select("set_id", F.explode("prefix").alias("shingle"))
-    ends = postings.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
-                                           F.max_by("set_id", F.xxhash64("set_id", "shingle")).alias("drawn"))
-    met = materialize(postings.join(ends.where("low < high").select("shingle", "drawn"), "shingle").distinct(),
-                      "postings")
-
-    members = met.select("set_id").distinct()
-    first = (linkable.join(members, "set_id", "left_semi").groupBy("set_id")
-             .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                  *[F.first(b).alias(b) for b in BITS]))
-    groups = materialize(first, "groups")
-    sets = materialize(
-        whole_sets(docs.join(groups.select("id"), "id", "left_semi"), width)
-        .join(members, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-
-    drawn = (met.where("set_id <> drawn")
+    of_shingle = Window.partitionBy("shingle")
+    met = materialize(
+        linkable.select("set_id", F.explode("prefix").alias("shingle"))
+        .withColumn("low", F.min("set_id").over(of_shingle)).withColumn("high", F.max("set_id").over(of_shingle))
+        .where("low < high").select("shingle", "set_id").distinct(), "postings")
+    groups = materialize(
+        linkable.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+             F.first("parity", ignorenulls=True).alias("parity"), *[F.first(b).alias(b) for b in BITS]),
+        "groups")
+
+    drawn = met.groupBy("shingle").agg(F.max_by("set_id", F.xxhash64("set_id", "shingle")).alias("drawn"))
+    drawn = (met.join(drawn, "shingle").where("set_id <> drawn")
              .select(F.least("set_id", "drawn").alias("a_id"), F.greatest("set_id", "drawn").alias("b_id")).distinct())
-    pairs = (drawn.join(groups.alias("a"), F.col("a_id") == F.col("a.set_id"))
-             .join(groups.alias("b"), F.col("b_id") == F.col("b.set_id"))
+    small = groups.drop("id", "parity")
+    pairs = (drawn.join(small.alias("a"), F.col("a_id") == F.col("a.set_id"))
+             .join(small.alias("b"), F.col("b_id") == F.col("b.set_id"))
              .where(_may_link(share)).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    links = materialize(_verified(pairs, sets, share), "links")
+    links = _verified(pairs, groups, docs, width, share)
     parts = connected_components(links)
 
-    more = materialize(_verified(_open_pairs(met, groups, parts, share), sets, share), "links")
+    more = _verified(_open_pairs(met, groups, parts, share), groups, docs, width, share)
     parts = connected_components(links.union(more))
 
     named = (linkable.select("id", "set_id")
@@ -197,7 +241,7 @@ def _open_pairs(met: DataFrame, groups: DataFrame, parts: DataFrame, share: int)
             .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    mixed = materialize(placed.join(main, "shingle").join(groups.drop("id"), "set_id"), "mixed")
+    mixed = materialize(placed.join(main, "shingle").join(groups.drop("id", "parity"), "set_id"), "mixed")
     a, b = mixed.where("component <> main").alias("a"), mixed.alias("b")
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.component") != F.col("b.component"))
