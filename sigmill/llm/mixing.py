@@ -161,9 +161,9 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_column: str = "doc_id", t
     """
     from sigmill.llm.textruns import word_runs
 
-    taken = pieces.groupBy("id", "row_key", "pass").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("spans"))
-    keyed = docs.withColumn("_mix_key", F.xxhash64(id_column, text_column))
-    runs = keyed.join(taken, (F.col(id_column).eqNullSafe(F.col("id"))) & (F.col("_mix_key") == F.col("row_key")))
-    runs = runs.withColumn("_mix_run", F.explode(word_runs(F.col(text_column), F.col("spans"))))
-    return runs.select(*[F.col("_mix_run").alias(c) if c == text_column else docs[c] for c in docs.columns])
+    taken = pieces.groupBy(F.col("id").alias("_mix_id"), F.col("row_key").alias("_mix_key"), F.col("pass").alias("_mix_pass")).agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_mix_spans"))
+    keyed = docs.withColumn("_mix_text", F.xxhash64(id_column, text_column))
+    runs = keyed.join(taken, F.col(id_column).eqNullSafe(F.col("_mix_id")) & (F.col("_mix_text") == F.col("_mix_key")))
+    runs = runs.withColumn("_mix_run", F.explode(word_runs(F.col(text_column), F.col("_mix_spans"))))
+    return runs.select(*[F.col("_mix_run").alias(c) if c == text_column else F.col(c) for c in docs.columns])
