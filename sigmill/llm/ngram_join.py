@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigmill.llm.components import connected_components
+from sigmill.llm.idbitmap import bitmap_place, id_bitmap, in_bitmap
 from sigmill.llm.textbatch import mix, shingle_sets
 from sigmill.session import materialize
 
@@ -116,39 +117,24 @@ def profiles(docs: DataFrame, width: int, share: int,
     return docs.select("id", "text").mapInArrow(profiled, PROFILE)
 
 
-FILTER_BITS = 26
-
-
-def id_filter(ids: DataFrame) -> np.ndarray:
-    """Bitmap over hashes of the ids: 2^26 bits, gathered as at most 2^20 numbers."""
-    at = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
-    rows = (ids.groupBy(F.shiftright(at, 6).alias("place"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits")).toPandas())
-    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    words[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return words
-
-
 def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles) of documents (id, text) whose id passes a bitmap of ``ids``.
 
     The bitmap saves moving all texts to join them with the ids; what it lets
     through by chance is dropped when the sets are joined.
     """
-    words = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
+    words = docs.sparkSession.sparkContext.broadcast(id_bitmap(ids))
 
     def listed(batches):
         for batch in batches:
-            at = np.asarray(batch.column(0))
-            wanted = (words.value[at >> 6] >> (at & 63)) & 1 == 1
-            sets = [g for g in shingle_sets(batch.column(1).filter(pa.array(wanted)), width) if len(g)]
+            wanted = pa.array(in_bitmap(words.value, batch.column(0)))
+            sets = [g for g in shingle_sets(batch.column(1).filter(wanted), width) if len(g)]
             keys = [int(mix(mix(g).sum(keepdims=True) + np.uint64(len(g))).view(np.int64)[0]) for g in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array([g.view(np.int64) for g in sets], pa.list_(pa.int64()))],
                 ["set_id", "shingles"])
 
-    at = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS)).alias("at")
-    return docs.select(at, "text").mapInArrow(listed, "set_id long, shingles array<long>")
+    return docs.select(bitmap_place("id"), "text").mapInArrow(listed, "set_id long, shingles array<long>")
 
 
 def _may_link(share: int) -> Column:

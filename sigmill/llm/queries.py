@@ -73,9 +73,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of text labelled good, and whether to keep it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
-            .select("doc_id", F.lit(True).alias("good")).distinct())
-    return keep_fluent(docs.join(good, "doc_id", "left"), F.col("good"))
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
+    return keep_fluent(docs, good.select(F.col("doc_id").alias("id")))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

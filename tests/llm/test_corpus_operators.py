@@ -216,7 +216,7 @@ def test_page_evidence(spark):
 
 def test_perplexity_tells_symbols_from_text(spark):
     docs = table(spark, [some_text(i) for i in range(60)] + ["#$% " * 90, None, ""])
-    rows = {r.doc_id: r for r in perplexity.keep_fluent(docs, F.col("doc_id") < 50).collect()}
+    rows = {r.doc_id: r for r in perplexity.keep_fluent(docs, spark.range(50)).collect()}
     assert np.mean([rows[i].kept for i in range(60)]) > 0.9
     assert not rows[60].kept and not rows[61].kept and rows[61].perplexity is None
     table_sums = np.exp(perplexity.kneser_ney(np.random.default_rng(1).poisson(0.1, 64 ** 3))).reshape(-1, 64).sum(axis=1)
