@@ -8,6 +8,8 @@ written to shared storage and read again, so a lost executor costs no earlier
 stage.
 
 Rows without a doc_id are never dropped by the three filters, which go by it.
+The ids to drop are written first: then their size is known when the join is
+planned, and a short list is sent to the texts instead of shuffling them.
 """
 
 from __future__ import annotations
@@ -27,14 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents whose language is sure; one sure row keeps all rows of its id."""
     judged = identify(docs, declared=F.col("lang"), suffix=F.lit(None).cast("string"), host=F.col("source"))
     rejected = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, once."""
     groups = materialize(near_copy_components(docs), "near-copies")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    copies = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    repeated = materialize(repeated, "repeated")
     left = docs.join(copies, "doc_id", "left_anti")
     single = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
     return single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
@@ -43,6 +46,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
+    leaks = materialize(leaks, "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
