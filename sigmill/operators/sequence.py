@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmill.session import materialize
+
 
 def _order_exprs(order) -> list[Column]:
     out = []
@@ -37,12 +39,13 @@ def number_rows(df: DataFrame, keys: list[str], order, name: str = "row_number",
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + _order_exprs(order)
-    # An explicit partition count keeps adaptive execution from merging the
-    # range partitions, so both uses of ``tagged`` see the same tasks.
-    tagged = (df.repartitionByRange(partitions, *sort)
-              .sortWithinPartitions(*sort)
-              .withColumn("_seq_part", F.spark_partition_id())
-              .withColumn("_seq_mono", F.monotonically_increasing_id()))
+    # Both uses below read one written table: range bounds are sampled anew each
+    # time the rows are dealt out, and would not agree.
+    tagged = materialize(
+        df.repartitionByRange(partitions, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_seq_part", F.spark_partition_id())
+        .withColumn("_seq_mono", F.monotonically_increasing_id()), "numbered")
     counts = (tagged.groupBy("_seq_part", *keys)
               .agg(F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mono").alias("_seq_first")))
     earlier = Window.partitionBy(*keys).orderBy("_seq_part").rowsBetween(

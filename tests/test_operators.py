@@ -207,3 +207,16 @@ def test_row_numbers_do_not_depend_on_partitioning(spark, partitions):
             got.setdefault(r.symbol, {})[r.n] = (r.v, r.w)
         for sym, seq in expected.items():
             assert [got[sym][i + 1] for i in range(len(seq))] == seq
+
+
+def test_row_numbers_hold_without_exchange_reuse(spark):
+    """Every row is kept and numbered once when Spark computes the ranges of each use anew."""
+    rows = spark.range(40_000).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = (number_rows(rows, ["k"], ["v"], "n", partitions=64).groupBy("k")
+               .agg(F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last")).collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sum(r.rows for r in got) == 40_000
+    assert all(r.rows == r.numbers == r.last for r in got)
