@@ -71,15 +71,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
                 text_column: str = "text", source_column: str = "source") -> tuple[DataFrame, DataFrame]:
     """Return the documents with their source's target, and the pieces that make up the mix.
 
-    documents: id, row_key, size (words), source_size, target, source_no.
-    pieces: shard, slot (both from 0), source_no, pass (from 0), id, row_key,
-    first_word (from 0), words. The pieces of one slot follow each other in the
-    order of the source's words.
+    documents: id, row_key, copy, size (words), source_size, target, source_no.
+    pieces: shard, slot (both from 0), source_no, pass (from 0), id, row_key, copy,
+    size, first_word (from 0), words. The pieces of one slot follow each other in
+    the order of the source's words.
 
     ``weights`` repeat over the sources in code-point order, null last; together
     the sources get ``share`` times all words, each at most ``limit`` times its
     own. Null and blank texts hold no word: they stay in the first table and
-    have no piece. Repeated rows are separate documents. The source list goes
+    have no piece. Repeated rows are separate documents, told apart by copy (from
+    1). The source list goes
     through the driver: each entry has a weight, so it is as short as the mix's
     recipe. Other columns are ignored.
     """
@@ -88,7 +89,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
     sized = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row_key"),
                         F.col(source_column).alias("source"),
                         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
-    sized = materialize(sized.withColumn("bucket", F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(BUCKETS))), "sized")
+    repeated = Window.partitionBy("source", "id", "row_key").orderBy("size")
+    sized = materialize(sized.withColumn("bucket", F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(BUCKETS)))
+                        .withColumn("copy", F.row_number().over(repeated)), "sized")
 
     found = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"]))
@@ -98,17 +101,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
         [(r["source"], i, r["n"], targets[i]) for i, r in enumerate(found)],
         "source_name string, source_no int, source_size long, target double")
     named = (sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("source_name")))
-             .select("id", "row_key", "size", "bucket", "source_no", "source_size", "target"))
+             .select("id", "row_key", "copy", "size", "bucket", "source_no", "source_size", "target"))
 
     by_bucket = named.groupBy("source_no", "bucket").agg(F.sum("size").alias("in_bucket"))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     by_bucket = by_bucket.select("source_no", "bucket", F.coalesce(F.sum("in_bucket").over(earlier), F.lit(0)).alias("before"))
-    inside = (Window.partitionBy("source_no", "bucket").orderBy("row_key", "id", "size")
+    inside = (Window.partitionBy("source_no", "bucket").orderBy("row_key", "id", "copy")
               .rowsBetween(Window.unboundedPreceding, -1))
     laid = (named.where("size > 0").withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(by_bucket, ["source_no", "bucket"])
             .withColumn("start", F.col("before") + F.col("inside")))
-    cut = (laid.select("source_no", "id", "row_key", "size", "start",
+    cut = (laid.select("source_no", "id", "row_key", "copy", "size", "start",
                        F.explode(F.sequence(F.floor(F.col("start") / block),
                                             F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
            .withColumn("piece_start", F.greatest("start", F.col("block") * block))
@@ -117,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, l
     pieces = (_slots(spark, sizes, targets, block, shard_blocks, seed).join(cut, ["source_no", "block"])
               .withColumn("words", F.least("piece_end", F.col("block") * block + F.col("slot_words")) - F.col("piece_start"))
               .where("words > 0")
-              .select("shard", "slot", "source_no", "pass", "id", "row_key",
+              .select("shard", "slot", "source_no", "pass", "id", "row_key", "copy", "size",
                       (F.col("piece_start") - F.col("start")).alias("first_word"), "words"))
     return named.drop("bucket"), pieces
 
@@ -157,13 +160,17 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, id_column: str = "doc_id", t
 
     Rows have the columns of ``docs``, with the run as text; what a second pass
     takes again comes as further rows. A document taken whole keeps its text to
-    the character.
+    the character; only the others' texts are cut, in Python. Rows that repeat in
+    id and text are all taken as the first of them is.
     """
     from sigmill.llm.textruns import word_runs
 
-    taken = pieces.groupBy(F.col("id").alias("_mix_id"), F.col("row_key").alias("_mix_key"), F.col("pass").alias("_mix_pass")).agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_mix_spans"))
+    taken = pieces.where("copy = 1").groupBy(
+        F.col("id").alias("_mix_id"), F.col("row_key").alias("_mix_key"), F.col("source_no"), F.col("pass")).agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_mix_spans"),
+        (F.sum("words") == F.first("size")).alias("_mix_whole")).drop("source_no", "pass")
     keyed = docs.withColumn("_mix_text", F.xxhash64(id_column, text_column))
     runs = keyed.join(taken, F.col(id_column).eqNullSafe(F.col("_mix_id")) & (F.col("_mix_text") == F.col("_mix_key")))
-    runs = runs.withColumn("_mix_run", F.explode(word_runs(F.col(text_column), F.col("_mix_spans"))))
+    cut = word_runs(F.when(~F.col("_mix_whole"), F.col(text_column)), F.when(~F.col("_mix_whole"), F.col("_mix_spans")))
+    runs = runs.withColumn("_mix_run", F.explode(F.when(F.col("_mix_whole"), F.array(text_column)).otherwise(cut)))
     return runs.select(*[F.col("_mix_run").alias(c) if c == text_column else F.col(c) for c in docs.columns])

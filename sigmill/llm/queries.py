@@ -28,8 +28,8 @@ MIX_WEIGHTS = (3.0, 1.0, 2.0)
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes from it."""
     docs, pieces = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), MIX_WEIGHTS)
-    taken = pieces.groupBy("id", "row_key").agg(F.sum("words").alias("taken"))
-    keys = [F.col("d.id").eqNullSafe(F.col("t.id")), F.col("d.row_key") == F.col("t.row_key")]
+    taken = pieces.groupBy("source_no", "id", "row_key", "copy").agg(F.sum("words").alias("taken"))
+    keys = [F.col("d.id").eqNullSafe(F.col("t.id")), *[F.col(f"d.{k}") == F.col(f"t.{k}") for k in ("source_no", "row_key", "copy")]]
     return docs.alias("d").join(taken.alias("t"), keys, "left").select(
         F.col("d.id").alias("doc_id"), "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

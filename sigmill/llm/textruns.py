@@ -14,10 +14,13 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 def word_runs(text: pd.Series, spans: pd.Series) -> pd.Series:
     """The text under each run of (first_word, words) spans; touching spans are one run.
 
-    A run over all words is the whole text, white space around it included.
+    Null texts have no runs.
     """
     out = []
     for body, taken in zip(text, spans):
+        if body is None:
+            out.append(None)
+            continue
         runs = []
         for span in taken:
             if runs and runs[-1][1] == span["first_word"]:
@@ -25,6 +28,5 @@ def word_runs(text: pd.Series, spans: pd.Series) -> pd.Series:
             else:
                 runs.append([span["first_word"], span["first_word"] + span["words"]])
         places = [m.span() for m in WORDS.finditer(body)]
-        out.append([body if last - first == len(places) else body[places[first][0]:places[last - 1][1]]
-                    for first, last in runs])
+        out.append([body[places[first][0]:places[last - 1][1]] for first, last in runs])
     return pd.Series(out)

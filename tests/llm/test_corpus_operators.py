@@ -111,6 +111,17 @@ def test_mix_meets_targets_and_is_repeatable(spark, odd_texts):
     assert sum(len(WORD.findall(r.text)) for r in texts.collect()) == sum(taken.values())
 
 
+def test_mix_tells_repeated_rows_apart(spark):
+    docs = table(spark, [some_text(7)]).union(table(spark, [some_text(7)])).union(table(spark, [None, some_text(8)]))
+    rows, pieces = mixing.mix_sources(docs, (1,), block=16)
+    taken = defaultdict(int)
+    for r in pieces.collect():
+        taken[r.source_no, r.id, r.copy] += r.words
+    assert sorted(r.copy for r in rows.where("id = 0 and size > 0").collect()) == [1, 2]
+    assert sum(taken.values()) == 270 and max(taken.values()) <= 120
+    assert all(WORD.findall(r.text) for r in mixing.mixed_texts(docs, pieces).collect())
+
+
 def test_targets_stop_at_the_limit():
     assert mixing.fill_targets([10, 100, 0], [3, 1, 2], 90, 2) == [20, 70, 0]
 
