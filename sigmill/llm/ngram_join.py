@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 
 from sigmill.llm.components import connected_components
 from sigmill.llm.idbitmap import bitmap_place, id_bitmap, in_bitmap
-from sigmill.llm.textbatch import mix, shingle_sets
+from sigmill.llm.textbatch import few_rows, mix, shingle_sets
 from sigmill.session import materialize
 
+RUN = 1 << 22
 BITMAP_WORDS = 8
 BITS = [f"bits{i}" for i in range(BITMAP_WORDS)]
 PROFILE = ("id long, n_shingles long, set_id long, prefix array<long>, parity array<long>, "
@@ -44,25 +45,32 @@ def common_shingles(docs: DataFrame, width: int, most: int) -> tuple[np.ndarray,
     """Hashes (sorted) and counts of the ``most`` most common shingles.
 
     Shingles are counted over all documents in runs of about four million;
-    those found in fewer than three documents of a run are left out there.
+    those found in fewer than three documents of a run are left out there. A run
+    is sorted in place, and only what occurs three times is copied.
     """
     def counted(batches):
-        held, size = [], 0
+        run, size = np.empty(RUN, np.uint64), 0
+
+        def found():
+            held = run[:size]
+            held.sort()
+            thrice = held[2:] == held[:-2]
+            often = np.zeros(size, bool)
+            for shift in range(3):
+                often[shift:shift + len(thrice)] |= thrice
+            values, counts = np.unique(held[often], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
-        def flush():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            keep = counts >= 3
-            return pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)),
-                                               pa.array(counts[keep])], ["shingle", "n"])
         for batch in batches:
             for grams in shingle_sets(batch.column(0), width):
-                held.append(grams)
+                while size + len(grams) > RUN:
+                    run[size:] = grams[:RUN - size]
+                    grams, size = grams[RUN - size:], RUN
+                    yield found()
+                    size = 0
+                run[size:size + len(grams)] = grams
                 size += len(grams)
-                if size > 1 << 22:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
+        yield found()
 
     rows = (docs.select("text").mapInArrow(counted, "shingle long, n long")
             .groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -96,7 +104,7 @@ def profiles(docs: DataFrame, width: int, share: int,
 
     def profiled(batches):
         seen = set()
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, sets, prefixes, wide, bits = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 n = len(grams)
@@ -126,7 +134,7 @@ def whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     words = docs.sparkSession.sparkContext.broadcast(id_bitmap(ids))
 
     def listed(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             wanted = pa.array(in_bitmap(words.value, batch.column(0)))
             sets = [g for g in shingle_sets(batch.column(1).filter(wanted), width) if len(g)]
             keys = [int(mix(mix(g).sum(keepdims=True) + np.uint64(len(g))).view(np.int64)[0]) for g in sets]
