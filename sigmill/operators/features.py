@@ -131,3 +131,27 @@ def min_max_scale(rows: DataFrame, bounds: DataFrame, out: str = "features",
         return F.when(span == 0, x - bd["lo"]).otherwise((x - bd["lo"]) / span)
 
     return joined.withColumn(out, F.zip_with("features", "bounds", scale)).drop("bounds")
+
+
+def fill_missing(rows: DataFrame, is_train, out: str = "features") -> DataFrame:
+    """Fill null and NaN features from the training rows and mark the rows that had any.
+
+    A gap gets the mean of the symbol's training rows, else of all training
+    rows, else 0. One more feature, 1 for rows with a gap, is appended. A null
+    array counts as all gaps, so every row can be scored. Only the overall
+    means, one number for each feature, go through the driver.
+    """
+    width = rows.agg(F.max(F.size("features"))).first()[0] or 0
+    known = (rows.where(is_train).select("symbol", F.posexplode("features").alias("pos", "x"))
+             .where(F.col("x").isNotNull() & ~F.isnan("x")))
+    overall = {r["pos"]: r["mean"] for r in known.groupBy("pos").agg(F.avg("x").alias("mean")).collect()}
+    own = (known.groupBy(F.col("symbol").alias("_m_symbol"), "pos").agg(F.avg("x").alias("mean"))
+           .groupBy("_m_symbol").agg(F.map_from_entries(F.collect_list(F.struct("pos", "mean"))).alias("_own")))
+    known_value = lambda i: F.nullif(F.get("features", F.lit(i)), F.lit(float("nan")))
+    gap = F.lit(False)
+    for i in range(width):
+        gap = gap | known_value(i).isNull()
+    filled = [F.coalesce(known_value(i), F.try_element_at("_own", F.lit(i)), F.lit(float(overall.get(i, 0.0))))
+              for i in range(width)]
+    joined = rows.join(own, rows["symbol"] == own["_m_symbol"], "left")
+    return joined.withColumn(out, F.array(*filled, gap.cast("double"))).drop("_m_symbol", "_own")

@@ -67,6 +67,9 @@ def meta_logistic(n_rows: int):
 
 
 def _timed_fit(name, est, df):
+    if df.isEmpty():
+        log.info("no rows to fit %s on", name)
+        return None
     start = time.time()
     model = est.fit(df)
     log.info("fitted %s in %.1fs", name, time.time() - start)
@@ -85,7 +88,10 @@ def sized_for_fitting(rows: DataFrame, n_rows: int, rows_per_partition: int = 50
 
 
 def fit_all(jobs: dict, parallelism: int = 4) -> dict:
-    """Fit several estimators concurrently; each fit runs its own Spark jobs."""
+    """Fit several estimators concurrently; each fit runs its own Spark jobs.
+
+    An estimator without training rows gives None, which ``score`` accepts.
+    """
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         futures = {k: pool.submit(_timed_fit, k, est, df) for k, (est, df) in jobs.items()}
         return {k: f.result() for k, f in futures.items()}
@@ -102,13 +108,26 @@ def padded(prob, n_classes: int):
         .otherwise(F.slice(prob, 1, n_classes))
 
 
-def score(model, rows: DataFrame, n_classes: int = 2, one_vs_rest: bool = False) -> DataFrame:
+def class_shares(train: DataFrame, n_classes: int) -> list[float]:
+    """Share of each class among the training rows; equal shares where there are none."""
+    counts = {int(r["label_code"]): r["count"] for r in train.groupBy("label_code").count().collect()}
+    total = sum(counts.values())
+    return [counts.get(c, 0) / total if total else 1 / n_classes for c in range(n_classes)]
+
+
+def score(model, rows: DataFrame, n_classes: int = 2, one_vs_rest: bool = False,
+          shares: list[float] | None = None) -> DataFrame:
     """Rows with ``probability`` (array) and ``prediction`` (class name).
 
     The prediction is the most probable class, the first class winning a tie.
     One-vs-rest boosted trees give a margin per class; each becomes a
-    probability by the logistic link and the vector is normalised.
+    probability by the logistic link and the vector is normalised. Without a
+    model every row gets ``shares``, the class shares of the training rows.
     """
+    if model is None:
+        known = shares or [1 / n_classes] * n_classes
+        return (rows.drop("vec").withColumn("probability", F.array(*[F.lit(float(x)) for x in known]))
+                .withColumn("prediction", class_name(argmax_class("probability"))))
     out = model.transform(rows)
     if one_vs_rest:
         raw = vector_to_array("rawPrediction")

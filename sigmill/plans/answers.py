@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmill.functions import text as T
+from sigmill.session import materialize
 from sigmill.sources import readers
 
 
@@ -59,6 +60,10 @@ def rejected_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted questions paired with their replies, one row per answer section."""
-    return answered_sections(readers.read_questions(spark, folder),
-                             readers.read_replies(spark, folder))
+    """Accepted questions paired with their replies, one row per answer section.
+
+    Writes the answers table, which is returned, and the list of rejected questions.
+    """
+    materialize(rejected_questions(spark, folder), "rejected_questions")
+    return materialize(answered_sections(readers.read_questions(spark, folder),
+                                         readers.read_replies(spark, folder)), "answers")

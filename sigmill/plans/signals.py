@@ -20,9 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 
-from sigmill.functions.columns import argmax_class, class_code, class_name, round_half_even_2
+from sigmill.functions.columns import class_code, round_half_even_2
 from sigmill.operators import ensembles as EN
 from sigmill.operators import features as FE
 from sigmill.operators import models as MD
@@ -73,8 +73,8 @@ def global_codes(rows: DataFrame) -> DataFrame:
 def _scaled(labelled_split: DataFrame, latest: DataFrame) -> DataFrame:
     rows = labelled_split.unionByName(latest, allowMissingColumns=True)
     bounds = FE.training_bounds(rows, F.col("split") == "train")
-    # A symbol without training rows keeps its rows, unscaled to null: they are
-    # reported as rows left out, and the symbol still gets its signal rows.
+    # A symbol without training rows keeps its rows, scaled to null; they are
+    # filled from the other symbols before training.
     return FE.min_max_scale(rows, bounds, keep_unbounded=True)
 
 
@@ -112,8 +112,8 @@ def prepare_ratings(m: MarketData, folds: int = 5) -> DataFrame:
     feats = rating_feature_table(m)
     labelled = feats.where(F.col("trend").isNotNull() & F.col("split").isNotNull())
     train = labelled.where(F.col("split") == "train")
-    role = SP.validation_tail(train.select("symbol", "row_id", F.col("row_id").alias("_o"),
-                                           "month"), position="month").select(
+    role = SP.validation_tail(train.select("symbol", "row_id", F.struct("month", "row_id")
+                                           .alias("position"))).select(
         F.col("symbol").alias("_r_symbol"), F.col("row_id").alias("_r_row"), "role")
     by_class = Window.partitionBy("symbol", "trend").orderBy("month", "row_id")
     n_c = Window.partitionBy("symbol", "trend")
@@ -153,8 +153,8 @@ def prepare_filings(m: MarketData) -> DataFrame:
 class TrainedSource:
     predictions: DataFrame      # PREDICTION_COLUMNS, test and latest rows
     labelled_symbols: DataFrame  # one row per symbol with a labelled row
-    dropped: DataFrame          # rows left out for a null feature
     oof: DataFrame | None = None
+    held: DataFrame | None = None  # training rows kept in memory; release when done
 
 
 def _finalise(rows: DataFrame) -> DataFrame:
@@ -163,22 +163,27 @@ def _finalise(rows: DataFrame) -> DataFrame:
 
 def train_source(prepared: DataFrame, settings: ModelSettings,
                  parallelism: int = 8) -> TrainedSource:
-    """Fit the source's models on its training rows and score test and latest rows."""
+    """Fit the source's models on its training rows and score test and latest rows.
+
+    Every test and latest row is scored: gaps in features are filled from the
+    training rows, and a model without training rows predicts their most
+    frequent class (the first class if there is none).
+    """
     spark = prepared.sparkSession
     shared_folder(spark)
     prepared = materialize(prepared, f"{settings.source}_prepared")
     labelled_symbols = prepared.where(F.col("trend").isNotNull()).select("symbol").distinct()
-    dropped = prepared.where(MD.has_null_feature())
-    clean = MD.with_vector(_finalise(prepared.where(~MD.has_null_feature())))
+    clean = MD.with_vector(_finalise(FE.fill_missing(prepared, F.col("split") == "train")))
     train = clean.where(F.col("split") == "train")
     scored = clean.where(F.col("split").isin("test", "latest"))
     n_train = train.count()
     train = MD.sized_for_fitting(train, n_train).persist()
-    empty = spark.createDataFrame([], _prediction_schema(settings.n_classes))
-    if n_train == 0:
-        return TrainedSource(empty, labelled_symbols, dropped)
-    n_features = len(clean.select("features").first()[0])
     nc = settings.n_classes
+    first = clean.select("features").first()
+    if first is None:
+        return TrainedSource(spark.createDataFrame([], _prediction_schema(nc)), labelled_symbols)
+    n_features = len(first[0])
+    shares = MD.class_shares(train, nc)
     one_vs_rest = nc > 2
     gbt = (MD.boosted_trees_multiclass(settings.rounds) if one_vs_rest
            else MD.boosted_trees(settings.rounds))
@@ -205,16 +210,16 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
 
     parts = {}
     for name in [x for x in settings.models if x != "stacking"]:
-        parts[name] = MD.score(fitted[name], scored, nc, one_vs_rest=(one_vs_rest and
-                                                                       name == "gbt"))
+        parts[name] = MD.score(fitted[name], scored, nc, shares=shares,
+                               one_vs_rest=(one_vs_rest and name == "gbt"))
     oof = None
     if stack:
         oof_parts = []
         for f in range(settings.folds):
             held = train.where(F.col("fold") == f)
-            g = MD.score(fitted[("gbt", f)], held, nc).select(
+            g = MD.score(fitted[("gbt", f)], held, nc, shares=shares).select(
                 "symbol", "row_id", F.col("probability")[1].alias("gbt_hold_probability"))
-            r = MD.score(fitted[("random_forest", f)], held, nc).select(
+            r = MD.score(fitted[("random_forest", f)], held, nc, shares=shares).select(
                 F.col("symbol").alias("_s"), F.col("row_id").alias("_r"), "fold", "label_code",
                 F.col("probability")[1].alias("rf_hold_probability"))
             oof_parts.append(g.join(r, (g["symbol"] == r["_s"]) & (g["row_id"] == r["_r"]))
@@ -222,19 +227,14 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
         oof = materialize(reduce(DataFrame.unionByName, oof_parts), "oof")
         meta_rows = oof.withColumn("meta_vec", array_to_vector(
             F.array("gbt_hold_probability", "rf_hold_probability")))
-        meta = MD.meta_logistic(oof.count()).fit(meta_rows)
+        meta = MD.fit_all({"stacking": (MD.meta_logistic(oof.count()), meta_rows)})["stacking"]
         base = parts["gbt"].select("symbol", "row_id", "split", "trend", "label_code",
                                    F.col("probability")[1].alias("_g")).join(
             parts["random_forest"].select(F.col("symbol").alias("_s"), F.col("row_id").alias("_r"),
                                           F.col("probability")[1].alias("_f")),
             (F.col("symbol") == F.col("_s")) & (F.col("row_id") == F.col("_r")))
         base = base.withColumn("meta_vec", array_to_vector(F.array("_g", "_f")))
-        stacked = meta.transform(base)
-        parts["stacking"] = (stacked.select("symbol", "row_id", "split", "trend",
-                                            MD.padded(vector_to_array("probability"), nc)
-                                            .alias("probability"))
-                             .withColumn("prediction", class_name(
-                                 argmax_class("probability"))))
+        parts["stacking"] = MD.score(meta, base, nc, shares=shares)
     preds = _collect(settings.source, parts)
     if settings.average:
         voters = tuple(x for x in settings.models if x != "stacking")
@@ -244,7 +244,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
         preds = preds.unionByName(voted.select(
             F.lit(settings.source).alias("source"), F.lit("average").alias("model"), "symbol",
             "row_id", "split", "label", "prediction", "probability"))
-    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, dropped, oof)
+    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, oof, train)
 
 
 def _collect(source: str, parts: dict) -> DataFrame:
@@ -301,31 +301,28 @@ class SourceRun:
     signals: DataFrame
     predictions: DataFrame
     oof: DataFrame | None
-    dropped: DataFrame
 
 
-# Written runs of this process, by session, folder, source and parameters. A
+# Written runs of this process, by session, input files, source and parameters. A
 # report that needs a source's models reads the run another job already wrote
 # instead of fitting them again.
 _RUNS: dict[tuple, SourceRun] = {}
 
 
 def _run(m: MarketData, settings: ModelSettings, prepare) -> SourceRun:
-    key = (id(m.spark), m.folder, m.as_of, m.limit, m.symbols, settings.source,
+    key = (id(m.spark), m.folder, m.version, m.as_of, m.limit, m.symbols, settings.source,
            settings.n_classes, tuple(settings.models), settings.variant)
     if key in _RUNS:
         return _RUNS[key]
     trained = train_source(prepare(m), settings)
     preds = _write(trained.predictions, f"{settings.source}_predictions")
     trained.predictions = preds
-    dropped = _write(trained.dropped, f"{settings.source}_null_features")
-    n_dropped = dropped.count()
-    if n_dropped:
-        log.warning("%s: %d rows left out for a null feature", settings.source, n_dropped)
     sig = _write(signals(trained, _report_models(settings), settings.source),
                  f"{settings.source}_signals")
     oof = _write(trained.oof, f"{settings.source}_oof") if trained.oof is not None else None
-    run = SourceRun(sig, preds, oof, dropped)
+    if trained.held is not None:
+        trained.held.unpersist()
+    run = SourceRun(sig, preds, oof)
     _RUNS[key] = run
     return run
 

@@ -1,5 +1,8 @@
 """Streaming jobs over a folder of tables: each treats its feed table as the
-files that have arrived so far and runs the stream until it is drained."""
+files that have arrived so far and runs the stream until it is drained.
+
+Tables and progress go to ``output``. A job started again with the same folder
+resumes where it stopped; without one it starts afresh in a folder of its own."""
 
 from __future__ import annotations
 
@@ -17,18 +20,18 @@ def _arrived_files(folder: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def stream_insider_filings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_insider_filings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append every arrived filing row once to a trades table; invalid rows quarantined."""
-    base = new_output_path(spark, "filing_stream")
+    base = output or new_output_path(spark, "filing_stream")
     paths = FilingStreamPaths(source=_arrived_files(folder, "insider_trades"),
                               table=f"{base}/trades", quarantine=f"{base}/quarantine",
                               checkpoint=f"{base}/_checkpoints", base_path=folder)
     return run_filing_ingest(spark, paths)
 
 
-def stream_chat_answers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_chat_answers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Answer sections of every streamed reply to an accepted question."""
-    base = new_output_path(spark, "answer_stream")
+    base = output or new_output_path(spark, "answer_stream")
     return run_answer_stream(spark, _arrived_files(folder, "chat_replies"),
                              readers.read_questions(spark, folder), f"{base}/answers",
                              f"{base}/_checkpoint", base_path=folder).select(

@@ -4,12 +4,16 @@ and a small model fit, all on rows built here."""
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from sigmill.operators.features import fill_missing
 from sigmill.operators.neighbours import (approximate_neighbours, minority_rows,
                                           nearest_neighbours)
 from sigmill.operators.oversample import smote
-from sigmill.plans.signals import ModelSettings, train_source
+from sigmill.plans.answers import answer_questions
+from sigmill.plans.signals import ModelSettings, signals, train_source
+from sigmill.plans.streams import stream_chat_answers
 from sigmill.streaming.filings import FilingStreamPaths, run_filing_ingest
 from sigmill.sources.schemas import TRADES
 
@@ -130,3 +134,30 @@ def test_models_learn_a_planted_signal(spark):
     scores = {r.model: r.a for r in acc.collect()}
     assert scores["gbt"] > 0.85 and scores["random_forest"] > 0.85
     assert set(scores) == {"gbt", "random_forest", "mlp", "stacking", "average"}
+
+
+@pytest.mark.parametrize("n_train", [0, 1, 3])
+def test_small_symbols_keep_every_test_row_and_call(spark, n_train):
+    rows = [("X", i, "Hold", [float(i), None if i % 2 else 1.0], "train", "monitor" if i == 0 else "fit", i)
+            for i in range(n_train)]
+    rows += [("X", 10, "Buy", [None, 2.0], "test", None, None), ("X", 11, None, None, "latest", None, None)]
+    df = spark.createDataFrame(rows, "symbol string, row_id long, trend string, "
+                                     "features array<double>, split string, role string, fold int")
+    trained = train_source(df, ModelSettings("insider", rounds=2, trees=2, network_iterations=3,
+                                             models=["gbt", "random_forest", "mlp", "stacking"]))
+    found = signals(trained, ["gbt", "random_forest", "mlp", "stacking", "average"], "insider").collect()
+    assert len(found) == 5
+    assert all(r.n_test == 1 and r.trend == ("Hold" if n_train else "Buy") for r in found)
+
+
+def test_gaps_are_filled_from_training_rows(spark):
+    rows = [("A", 1, [1.0, 4.0], True), ("A", 2, [3.0, None], True), ("A", 3, [None, 9.0], False), ("B", 4, None, False)]
+    df = spark.createDataFrame(rows, "symbol string, row_id long, features array<double>, seen boolean")
+    found = {r.row_id: r.features for r in fill_missing(df, F.col("seen")).collect()}
+    assert found == {1: [1.0, 4.0, 0.0], 2: [3.0, 4.0, 1.0], 3: [2.0, 9.0, 1.0], 4: [2.0, 4.0, 1.0]}
+
+
+def test_answer_stream_started_again_repeats_nothing(spark, sf001, tmp_path):
+    first = stream_chat_answers(spark, sf001, str(tmp_path / "answers")).count()
+    again = stream_chat_answers(spark, sf001, str(tmp_path / "answers")).count()
+    assert first == again == answer_questions(spark, sf001).count() > 0
