@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents, edited copies included.
 
-1. Every item gives word n-grams as seeds. How many documents use each is
-   counted over the whole corpus, and an item keeps the rarer half of its own.
-2. Passages of documents around rare seeds are joined to the items that share
-   the seed.
+1. Every item gives all its word n-grams as seeds. Edits break most n-grams of
+   a copy, and any of them may be the one that is left, so none is passed over.
+2. Passages of documents around seeds are joined to the items that share one.
 3. A Smith-Waterman alignment of words scores each pair: a match gains, a
-   changed, dropped or added word costs.
+   changed, dropped or added word costs. Pairs that share too few words to
+   reach the limit are not aligned.
 
 Words are compared without case and without punctuation after them. Tasks
 receive a bitmap of fixed size that tells which n-grams can be seeds; the seeds
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigmill.llm.textbatch import ngram_hashes, text_slices, word_hashes
@@ -68,17 +68,6 @@ def _seed_hits(column: pa.Array, width: int, can: np.ndarray):
             yield first + int(i), words[rows[i]:rows[i + 1]], own - rows[i], grams[own]
 
 
-def corpus_frequency(docs: DataFrame, width: int, can: np.ndarray) -> DataFrame:
-    """(seed, n): in how many documents each possible seed occurs."""
-    def counted(batches):
-        for batch in batches:
-            found = [np.unique(seeds) for *_, seeds in _seed_hits(batch.column(0), width, can)]
-            seeds, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-    return docs.select("text").mapInArrow(counted, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-
-
 def passages(docs: DataFrame, width: int, can: np.ndarray, reach: int) -> DataFrame:
     """(id, seeds, words) of runs of words within ``reach`` of a possible seed.
 
@@ -127,20 +116,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 3, share: float =
     items = items.where(F.col(item_column).isNotNull()).select(
         F.col(item_column).cast("long").alias("item"), F.col(text_column).alias("text"))
     seeds = materialize(item_seeds(items, width), "seeds")
-    often = corpus_frequency(docs, width, seed_filter(seeds))
-    rarity = F.percent_rank().over(Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0))))
-    rare = materialize(seeds.join(often, "seed", "left").withColumn("rarity", rarity).where("rarity <= 0.5")
-                       .select("item", "seed", "words"), "rare-seeds")
-    longest = rare.agg(F.max(F.size("words"))).first()[0] or 0
-    near = materialize(passages(docs, width, seed_filter(rare), longest)
+    longest = seeds.agg(F.max(F.size("words"))).first()[0] or 0
+    near = materialize(passages(docs, width, seed_filter(seeds), longest)
                        .withColumn("passage", F.xxhash64("id", "words")), "passages")
-    pairs = (near.select("passage", F.explode("seeds").alias("seed")).join(rare.select("seed", "item"), "seed")
+    pairs = (near.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item"), "seed")
              .select("passage", "item").distinct())
-    whole = rare.groupBy("item").agg(F.max("words").alias("item_words"))
+    whole = seeds.groupBy("item").agg(F.max("words").alias("item_words"))
+
+    def points(item: np.ndarray, passage: np.ndarray) -> int:
+        enough_shared = np.isin(item, passage).sum() >= min(share * len(item), enough)
+        return alignment_score(item, passage) if enough_shared else 0
 
     def aligned(batches):
         for batch in batches:
-            scores = [alignment_score(a, b) for a, b in zip(
+            scores = [points(a, b) for a, b in zip(
                 (x.values.to_numpy() for x in batch.column(2)), (x.values.to_numpy() for x in batch.column(3)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.int64()),
                                               pa.array([len(x) for x in batch.column(2)], pa.int64())],

@@ -207,6 +207,20 @@ def test_leaks_with_edits_are_found(spark):
     assert decontaminate.alignment_score(np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4])) == 7
 
 
+def test_leaks_with_many_edits_are_found(spark):
+    """Copies with every fifth, or three of ten, words changed; the items and their copies are made up."""
+    items = [some_text(700 + i, 30) for i in range(8)]
+
+    def edited(text, changed):
+        return " ".join("other" if i % 10 in changed else w for i, w in enumerate(text.split()))
+
+    texts = [edited(t, (4, 9) if i % 2 else (2, 5, 9)) for i, t in enumerate(items)]
+    texts = [f"{some_text(800 + i)} {t} {some_text(900 + i)}" for i, t in enumerate(texts)] + [items[0], items[1]]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(8)} | {(8, 0), (9, 1)}
+
+
 def test_languages(spark):
     texts = {"en": "the weather is nice and the people are walking in the park with their dogs",
              "de": "das Wetter ist schön und die Leute gehen mit ihren Hunden durch den Park spazieren"}
