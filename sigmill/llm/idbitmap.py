@@ -29,3 +29,19 @@ def in_bitmap(words: np.ndarray, places: pa.Array) -> np.ndarray:
     """Which rows' ids may be in the bitmap; every id that is in it passes."""
     at = np.asarray(places)
     return (words[at >> 6] >> (at & 63)) & 1 == 1
+
+
+def rows_of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Join docs (id, text) to the rows of ``ids``, whose column id is unique.
+
+    The bitmap keeps most other texts from being moved; the join then drops
+    those that it let through by chance.
+    """
+    words = docs.sparkSession.sparkContext.broadcast(id_bitmap(ids))
+
+    def listed(batches):
+        for batch in batches:
+            yield batch.select(["id", "text"]).filter(pa.array(in_bitmap(words.value, batch.column(2))))
+
+    rows = docs.select(F.col("id").cast("long"), "text", bitmap_place("id"))
+    return rows.mapInArrow(listed, "id long, text string").join(ids, "id")

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigmill.llm.idbitmap import rows_of_ids
 from sigmill.llm.textbatch import text_slices, word_hashes
 from sigmill.session import materialize
 
 
 FOLDS = 4
+TOXIC_SHARE = 0.3
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -93,11 +95,17 @@ def told_words(counts: DataFrame, folds: list[int], discount: float) -> tuple[np
     What a class holds of a word beyond (or short of) the shared counts'
     expectation is discounted by ``discount`` standard deviations of it. A word
     whose surplus this uses up is as likely in both classes and is not listed.
+    Ordinary counts are scaled until ``TOXIC_SHARE`` of all is toxic, so the
+    discount is the same however many labels of each class there are. Without
+    both classes no word is listed.
     """
     used = [sum((F.col(f"{name}{k}") for k in folds), F.lit(0)) for name in ("o", "t")]
     counts = counts.select("word", used[0].alias("o"), used[1].alias("t"))
     sums = counts.agg(F.sum("o"), F.sum("t")).first()
-    totals = [float(max(n or 0, 1)) for n in sums]
+    if not all(sums):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    totals = [sums[1] * (1 / TOXIC_SHARE - 1), float(sums[1])]
+    counts = counts.withColumn("o", F.col("o") * (totals[0] / sums[0]))
     shared = (F.col("o") + F.col("t")) / sum(totals)
     shares = []
     for name, total in zip(("o", "t"), totals):
@@ -137,17 +145,15 @@ def _map_texts(rows: DataFrame, outputs, schema: str) -> DataFrame:
 def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, discount: float = 3.0) -> ToxicityModel:
     """Fit the models and the curve on docs (id, text) with labels (id, toxic).
 
-    At most ``most_rows`` labelled documents of each class are used, picked by
-    a hash of the id. The curve is fitted on scores of each fold of them under
-    the models of the other folds. Without both classes every score is the
+    Words are counted over all labelled documents. The curve is fitted on at
+    most ``most_rows`` of them in each class, picked by a hash of the id: on the
+    scores of each fold under the models of the other folds. Without both classes every score is the
     share of toxic labels.
     """
     labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    picked = [labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(most_rows)
-              for toxic in (True, False)]
-    picked = picked[0].union(picked[1]).withColumn("fold", F.pmod(F.xxhash64("id", F.lit(7)), F.lit(FOLDS)).cast("int"))
-    sample = materialize(docs.join(F.broadcast(picked), "id").select("toxic", "fold", "text"), "labelled")
-    counts = materialize(word_counts(sample), "words")
+    labels = labels.withColumn("fold", F.pmod(F.xxhash64("id", F.lit(7)), F.lit(FOLDS)).cast("int"))
+    labelled = materialize(rows_of_ids(docs, materialize(labels, "labels")), "labelled")
+    counts = materialize(word_counts(labelled), "words")
     models = [ToxicityModel(*told_words(counts, [k for k in range(FOLDS) if k != fold], discount), np.zeros(4))
               for fold in range(FOLDS)]
 
@@ -156,6 +162,9 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, discount:
         values = np.stack([m.mean_ratios(batch.column(2)) for m in models])[fold, np.arange(len(fold))]
         return values[:, 0], values[:, 1]
 
+    picked = [labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(most_rows).select("id")
+              for toxic in (True, False)]
+    sample = labelled.join(F.broadcast(picked[0].union(picked[1])), "id").select("toxic", "fold", "text")
     seen = _map_texts(sample, compared, "toxic boolean, fold int, mean double, size double").toPandas()
     toxic = seen["toxic"].to_numpy(float)
     weights = fit_curve(seen[["mean", "size"]].to_numpy(float), toxic) if len(seen) else np.zeros(4)

@@ -255,3 +255,12 @@ def test_toxicity_on_held_out_rows(spark):
     labels = spark.range(300).select("id", (F.col("id") % 4 == 0).alias("toxic"))
     scores = {r.doc_id: r.score for r in score_toxicity(docs, learn(docs.select("id", "text"), labels)).collect()}
     assert min(scores[i] for i in range(300, 400) if i % 4 == 0) > max(scores[i] for i in range(300, 402) if i % 4)
+
+
+def test_rare_toxic_words_count_in_all_labelled_rows(spark):
+    """``foul`` is the made-up sign of a few toxic texts; both classes are equally large."""
+    texts = [some_text(i, 20) + (" vile" if i % 2 else "") + (" foul" if i % 50 == 1 else "") for i in range(600)]
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    model = learn(docs, spark.range(600).select("id", (F.col("id") % 2 == 1).alias("toxic")), most_rows=40)
+    ratio = model.mean_ratios(pa.array(["foul", "vile", "plain"]))[:, 0]
+    assert ratio[0] > 0 and ratio[1] > 0 and ratio[2] == 0
