@@ -90,7 +90,7 @@ def profiles(docs: DataFrame, width: int, share: int,
              common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Size, set hash, parity bitmap and prefix of every document's shingle set.
 
-    Within a task the prefix is given once for each distinct set.
+    Within a task the prefix is given once for each distinct set, on a row with an id.
     """
     values, counts = common
 
@@ -106,14 +106,16 @@ def profiles(docs: DataFrame, width: int, share: int,
         seen = set()
         for batch in few_rows(batches):
             sizes, sets, prefixes, wide, bits = [], [], [], [], []
-            for grams in shingle_sets(batch.column(1), width):
+            for grams, has_id in zip(shingle_sets(batch.column(1), width), batch.column(0).is_valid().to_pylist()):
                 n = len(grams)
                 key = int(mix(mix(grams).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None
                 sizes.append(n)
                 sets.append(key)
-                prefixes.append(None if not n or key in seen else prefix(grams).view(np.int64))
-                wide.append(None if key in seen else parity_bits(grams, max(64, 1 << (2 * n).bit_length())))
-                seen.add(key)
+                first = n > 0 and has_id and key not in seen
+                prefixes.append(prefix(grams).view(np.int64) if first else None)
+                wide.append(parity_bits(grams, max(64, 1 << (2 * n).bit_length())) if first else None)
+                if first:
+                    seen.add(key)
                 bits.append(parity_bits(grams, 64 * BITMAP_WORDS))
             columns = np.array(bits, np.int64).reshape(len(sizes), BITMAP_WORDS)
             yield pa.RecordBatch.from_arrays(

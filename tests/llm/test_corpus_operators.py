@@ -91,6 +91,13 @@ def test_near_copies_of_an_empty_table(spark):
     assert near_copy_components(table(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_near_copies_link_after_a_copy_without_id(spark):
+    text = some_text(40)
+    docs = spark.createDataFrame([(None, text), (5, text), (7, text + " more")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in near_copy_components(docs).collect()}
+    assert got == {None: None, 5: 5, 7: 5}
+
+
 def test_mix_meets_targets_and_is_repeatable(spark, odd_texts):
     docs = table(spark, odd_texts + [some_text(i, 300) for i in range(40)])
     rows, pieces = mixing.mix_sources(docs, (3, 1, 2), block=64, shard_blocks=8)
