@@ -11,6 +11,7 @@ import pytest
 
 from sigmill.llm import chat, decontaminate, mixing, perplexity, sharding
 from sigmill.llm.components import connected_components
+from sigmill.llm.idbitmap import bitmap_place
 from sigmill.llm.language import identify, page_evidence
 from sigmill.llm.ngram_join import near_copy_components
 from sigmill.llm.personal_data import find_personal_data, redact
@@ -255,6 +256,15 @@ def test_perplexity_tells_symbols_from_text(spark):
     assert np.allclose(table_sums, 1, atol=1e-3)
 
 
+def test_perplexity_learns_from_trusted_rows_only(spark):
+    """Two ids that share a bit of the bitmap are still told apart."""
+    places = spark.range(100_000).select("id", bitmap_place("id")).groupBy("place")
+    trusted, other = places.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b").first()
+    docs = spark.createDataFrame([(trusted, "abcd"), (other, "uvwxyz")], "id long, text string")
+    ids = spark.createDataFrame([(trusted,)], "id long")
+    assert perplexity.trigram_counts(docs, ids).sum() == 2
+
+
 def test_toxicity_on_held_out_rows(spark):
     """``vile`` is the made-up sign of a toxic text."""
     texts = [some_text(i, 40) + (" vile vile" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
