@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +41,15 @@ def shared_folder(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when the session names none, as in a single-machine test
-    session, a fresh folder is created and registered as the checkpoint
-    directory.
+    directory). A local session that names none, as in tests, gets a fresh
+    folder, registered as the checkpoint directory. On a cluster that would be
+    another folder on every machine, so there the setting is required.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sigmill-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
@@ -58,6 +61,10 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Tables written by ``materialize`` in this process, by the DataFrame that reads them.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -68,4 +75,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = new_output_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and nothing will read again.
+
+    Any other DataFrame, one derived from such a table included, is left alone.
+    """
+    for table in tables:
+        path = _WRITTEN.pop(table, None)
+        if path:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
