@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmill.llm.chat import format_chats, message_parts, read_loss_text, read_turns
 from sigmill.llm.decontaminate import find_leaks
+from sigmill.llm.exact_copies import add_documents, new_index
 from sigmill.llm.language import identify
 from sigmill.llm.mixing import mix_sources
 from sigmill.llm.ngram_join import near_copy_components
@@ -15,6 +18,9 @@ from sigmill.llm.personal_data import find_personal_data
 from sigmill.llm.quality_rules import judge
 from sigmill.llm.sharding import in_virtual_slots, new_map, sharded, slot_sizes
 from sigmill.llm.toxicity import learn, score_toxicity
+from sigmill.llm.hotgroups import join_groups
+from sigmill.llm.vector_codes import compress
+from sigmill.llm.whitening import whiten
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +117,30 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     number_of = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long")
     counts = [number_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with its text, up to white space."""
+    _, verdicts = add_documents(new_index(spark), spark.read.parquet(f"{folder}/documents.parquet"))
+    return verdicts.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's four-byte code and what the code loses, also summed over its label."""
+    coded, books = compress(spark.read.parquet(f"{folder}/embeddings.parquet"), carried=["label"])
+    of_label = coded.groupBy("k0").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return join_groups(coded, of_label, "k0", "n").select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the eight leading principal components, each with unit variance."""
+    rows, model, error = whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    shares = [] if model is None else (model.values / model.trace).tolist()
+    explained = F.array(*[F.lit(x) for x in shares]).cast("array<double>")
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", F.col("value").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
