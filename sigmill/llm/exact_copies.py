@@ -6,10 +6,11 @@ keys (text hashes) that begin with the same bits. One that would hold more than
 that makes a bucket deeper than all others. Buckets are numbered like a binary
 heap: 1 covers all keys, and ``b`` splits into ``2 b`` and ``2 b + 1``.
 
-Each bucket is written by one task, which owns that range of keys. Texts whose
-keys collide are chained: they are told apart by their bytes, never by the key.
-Copies are counted before they are moved, so a text that fills a third of the
-table costs one row a task.
+Each bucket is written by one task, which owns that range of keys: every text
+moves once, to its owner. Texts whose keys collide are chained there, as entries
+of one key that are told apart by comparing their bytes. Very frequent texts
+are found first, from their keys alone, and counted where they lie, so a text
+that fills a third of the table costs one row a task.
 
 Adding documents rewrites only the buckets that they fall into. Files are never
 changed: each addition writes new ones and a new directory that names them, so a
@@ -21,14 +22,13 @@ Everything here is DataFrame functions; no row passes through Python.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 from functools import reduce
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmill.llm.hotgroups import join_groups
+from sigmill.llm.hotgroups import MOST_BROADCAST, join_groups
 from sigmill.session import discard, materialize, new_output_path
 
 KEY_BITS = 60
@@ -112,20 +112,12 @@ def split_overfull(entries: DataFrame, capacity: int, n: int) -> DataFrame:
     return chosen.select("bucket").union(empty)
 
 
-def staged_texts(docs: DataFrame, id_column: str, text_column: str, key_bits: int) -> DataFrame:
-    """Written rows with normal text, key, digest and ``turn``.
-
-    ``turn`` orders rows by id, then by place in the table, as one number; rows
-    without an id come last.
-    """
+def normal_texts(docs: DataFrame, id_column: str, text_column: str, key_bits: int) -> DataFrame:
+    """(id, text, key) of every row, runs of white space made one space."""
     text = F.regexp_replace(F.coalesce(F.col(text_column).cast("string"), F.lit("")), WHITE_SPACE, " ")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
     kept_bits = ~((1 << (KEY_BITS - key_bits)) - 1)
-    turn = (F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(Decimal(2 ** 63)))
-            * F.lit(Decimal(10 ** 19)) + F.monotonically_increasing_id())
-    return materialize(rows.select(
-        "id", "text", F.sha2("text", 256).alias("sha256"), turn.cast("decimal(38,0)").alias("turn"),
-        F.shiftrightunsigned(F.xxhash64("text"), 64 - KEY_BITS).bitwiseAND(F.lit(kept_bits)).alias("key")), "texts")
+    return rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - KEY_BITS).bitwiseAND(F.lit(kept_bits)))
 
 
 def add_documents(index: CopyIndex, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -142,43 +134,57 @@ def add_documents(index: CopyIndex, docs: DataFrame, id_column: str = "doc_id",
     to try out collisions.
     """
     spark = docs.sparkSession
-    rows = staged_texts(docs, id_column, text_column, key_bits)
+    texts = normal_texts(docs, id_column, text_column, key_bits)
+    rows = materialize(texts.select("id", "key", F.sha2("text", 256).alias("sha256"),
+                                    F.monotonically_increasing_id().alias("place")), "texts")
     if rows.isEmpty():
         return index, rows.select("id", F.col("id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
                                   F.lit(False).alias("kept"), "sha256")
     directory = index.directory(spark)
-    fresh = rows.groupBy("key", "text").agg(
-        F.min("turn").alias("turn"), F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
-    merged = fresh.select("*", F.lit(False).alias("old"), F.col("n_rows").alias("n_new"))
-    keys = in_buckets(rows.select("key").distinct(), directory)
+    per_key = rows.groupBy("key").agg(F.count("*").alias("n"))
+    keys = in_buckets(per_key, directory)
     touched = index.entries(spark, keys.select("bucket").distinct())
+    all_keys = keys.select("key", "bucket")
     if touched is not None:
-        held = touched.select("key", "text", "turn", "first_id", "n_rows", F.lit(True).alias("old"), F.lit(0).alias("n_new"))
-        kept_of = lambda column: F.coalesce(F.min(F.when(F.col("old"), F.col(column))),
-                                            F.when(~F.max("old"), F.min(column))).alias(column)
-        merged = merged.unionByName(held).groupBy("key", "text").agg(
-            kept_of("turn"), kept_of("first_id"), F.sum("n_rows").alias("n_rows"),
-            F.max("old").alias("old"), F.sum("n_new").alias("n_new"))
-        keys = keys.unionByName(touched.select("key", F.col("bucket").cast("long"))).distinct()
-    buckets = materialize(split_overfull(keys, capacity, keys.count()), "buckets")
+        all_keys = all_keys.unionByName(touched.select("key", F.col("bucket").cast("long"))).distinct()
+    buckets = materialize(split_overfull(all_keys, capacity, all_keys.count()), "buckets")
 
     version = index.version + 1
-    of_key = Window.partitionBy("bucket", "key")
-    placed = (in_buckets(merged, buckets).repartition("bucket")
-              .withColumn("chain", F.count("*").over(of_key)))
-    placed.write.partitionBy("bucket").parquet(f"{index.folder}/entries-{version}")
+    path = f"{index.folder}/entries-{version}"
+    frequent = F.broadcast(per_key.where(F.col("n") > rows.count() / MOST_BROADCAST).select("key"))
+    found = texts.select("key", "text", F.col("id").alias("first_id"), F.lit(1).alias("n_new"),
+                         F.lit(0).alias("n_old"), F.lit(None).cast("long").alias("old_id"))
+    held = None if touched is None else touched.select(
+        "key", "text", F.lit(None).cast("long").alias("first_id"), F.lit(0).alias("n_new"),
+        F.col("n_rows").alias("n_old"), F.col("first_id").alias("old_id"))
+    for counted_first in (False, True):
+        part = found if held is None else found.unionByName(held)
+        part = in_buckets(part.join(frequent, "key", "left_semi" if counted_first else "left_anti"), buckets)
+        # Dealt out by bucket first, rows need no other move to be grouped by text.
+        part = part if counted_first else part.repartition("bucket")
+        entries = part.groupBy("bucket", "key", "text").agg(
+            F.sum("n_new").alias("n_new"), F.sum("n_old").alias("n_old"),
+            F.min("first_id").alias("first_id"), F.min("old_id").alias("old_id"))
+        entries = entries.select(
+            "bucket", "key", "text", F.sha2("text", 256).alias("sha256"), "n_new",
+            (F.col("n_new") + F.col("n_old")).alias("n_rows"), (F.col("n_old") > 0).alias("old"),
+            F.when(F.col("n_old") > 0, F.col("old_id")).otherwise(F.col("first_id")).alias("first_id"))
+        entries.write.mode("append").partitionBy("bucket").parquet(path)
+
     parents = buckets.select(F.explode(F.transform(F.sequence(F.lit(0), depth_of(F.col("bucket"))), lambda up: F.call_function(
         "shiftright", F.col("bucket"), up))).alias("bucket")).distinct()
     (directory.where("written > 0").join(parents, "bucket", "left_anti")
      .unionByName(buckets.select("bucket", F.lit(version).alias("written")))
      .write.parquet(f"{index.folder}/directory-{version}"))
-
-    written = spark.read.parquet(f"{index.folder}/entries-{version}").where("n_new > 0").select(
-        "key", "text", "chain", F.col("turn").alias("first_turn"), "first_id", "n_rows", "n_new", "old")
-    alone = join_groups(rows.drop("text"), written.where("chain = 1").drop("text", "chain"), "key", "n_new")
-    chained = rows.join(written.where("chain > 1").drop("chain"), ["key", "text"]).select(*alone.columns)
-    verdicts = alone.unionByName(chained).select(
-        "id", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size"),
-        (~F.col("old") & (F.col("turn") == F.col("first_turn"))).alias("kept"), "sha256")
     discard(buckets)
-    return CopyIndex(index.folder, version), verdicts
+
+    written = spark.read.parquet(path).where("n_new > 0").select("sha256", "n_new", "n_rows", "old", "first_id")
+    repeated = rows.groupBy(F.col("key").alias("_key"), F.col("id").alias("_id"), F.col("sha256").alias("_sha256")).agg(
+        F.min("place").alias("first_place"), F.count("*").alias("n")).where("n > 1").drop("n")
+    verdicts = join_groups(rows, written, "sha256", "n_new").join(
+        repeated, (F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))
+        & (F.col("sha256") == F.col("_sha256")), "left")
+    first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("place") == F.coalesce("first_place", "place"))
+    return CopyIndex(index.folder, version), verdicts.select(
+        "id", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size"), (~F.col("old") & first).alias("kept"),
+        "sha256")
