@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigmill.session import materialize
+from sigmill.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = (both.join(lowest, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u"))
                  .union(lowest.where("v > m")).distinct())
         small = large.groupBy("v").agg(F.min("u").alias("m"))
-        edges = materialize(large.join(small, "v").select(
+        rewired = materialize(large.join(small, "v").select(
             F.explode(F.array(F.struct("v", F.col("m").alias("u")),
                               F.struct(F.col("u").alias("v"), F.col("m").alias("u")))).alias("e"))
             .select("e.*").where("v > u").distinct(), "links")
+        discard(edges)
+        edges = rewired
         now = edges.agg(F.count("*"), F.sum(F.hash("v", "u").cast("long")),
                         F.sum(F.xxhash64("u", "v") % 1000003)).first()
         if now == seen:

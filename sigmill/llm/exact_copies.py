@@ -121,7 +121,7 @@ def normal_texts(docs: DataFrame, id_column: str, text_column: str, key_bits: in
 
 
 def add_documents(index: CopyIndex, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  capacity: int = 200_000, key_bits: int = KEY_BITS) -> tuple[CopyIndex, DataFrame]:
+                  capacity: int = 50_000, key_bits: int = KEY_BITS) -> tuple[CopyIndex, DataFrame]:
     """Add ``docs`` to the index; return its new version and a verdict on every row.
 
     The verdict holds id, keep_id (id of the row that stays), group_size (rows

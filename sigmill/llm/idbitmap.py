@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigmill.session import materialize
+
 BITS = 26
 
 
@@ -32,16 +34,20 @@ def in_bitmap(words: np.ndarray, places: pa.Array) -> np.ndarray:
 
 
 def rows_of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Join docs (id, text) to the rows of ``ids``, whose column id is unique.
+    """Rows of docs (id, text) whose id is in ``ids``, without moving their texts.
 
-    The bitmap keeps most other texts from being moved; the join then drops
-    those that it let through by chance.
+    The bitmap picks the rows where they lie. Ids that it lets through by chance
+    are found from the ids alone and written; as long as they are few, they go to
+    every task, which leaves out their rows.
     """
     words = docs.sparkSession.sparkContext.broadcast(id_bitmap(ids))
 
     def listed(batches):
         for batch in batches:
-            yield batch.select(["id", "text"]).filter(pa.array(in_bitmap(words.value, batch.column(2))))
+            yield batch.select(range(batch.num_columns - 1)).filter(
+                pa.array(in_bitmap(words.value, batch.column(batch.num_columns - 1))))
 
-    rows = docs.select(F.col("id").cast("long"), "text", bitmap_place("id"))
-    return rows.mapInArrow(listed, "id long, text string").join(ids, "id")
+    passed = docs.select(F.col("id").cast("long"), bitmap_place("id")).mapInArrow(listed, "id long")
+    wrong = materialize(passed.join(ids, "id", "left_anti").distinct(), "wrong-ids")
+    rows = docs.select(F.col("id").cast("long"), "text", bitmap_place("id")).mapInArrow(listed, "id long, text string")
+    return rows.where("id is not null").join(wrong, "id", "left_anti")

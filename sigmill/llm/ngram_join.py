@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sigmill.llm.components import connected_components
 from sigmill.llm.idbitmap import bitmap_place, id_bitmap, in_bitmap
 from sigmill.llm.textbatch import few_rows, mix, shingle_sets
-from sigmill.session import materialize
+from sigmill.session import discard, materialize
 
 RUN = 1 << 22
 BITMAP_WORDS = 8
@@ -171,13 +171,15 @@ def _verified(pairs: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
     """Those of the pairs (a, b) of set ids that link."""
     pairs = materialize(_close(pairs, groups, share), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = materialize(whole_sets(docs, groups.join(ends, "set_id", "left_semi"), width), "sets")
-    sets = sets.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
+    written = materialize(whole_sets(docs, groups.join(ends, "set_id", "left_semi"), width), "sets")
+    sets = written.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"])
     shared = F.size(F.array_intersect("x", "y"))
-    return materialize(
+    links = materialize(
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
         .where(100 * shared >= share * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
+    discard(pairs, written)
+    return links
 
 
 def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -215,7 +217,9 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     links = _verified(pairs, groups, docs, width, share)
     parts = connected_components(links)
 
-    more = _verified(_open_pairs(met, groups, parts, share), groups, docs, width, share)
+    mixed = _mixed_shingles(met, groups, parts)
+    more = _verified(_open_pairs(mixed, share), groups, docs, width, share)
+    discard(mixed, met, groups)
     parts = connected_components(links.union(more))
 
     named = (linkable.select("id", "set_id")
@@ -228,8 +232,8 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
 
-def _open_pairs(met: DataFrame, groups: DataFrame, parts: DataFrame, share: int) -> DataFrame:
-    """Pairs of groups that share a prefix shingle, may link and lie in different components."""
+def _mixed_shingles(met: DataFrame, groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """Groups of the prefix shingles that lie in several components, with each shingle's main component."""
     placed = (met.select("shingle", "set_id")
               .join(parts, F.col("set_id") == F.col("node"), "left")
               .select("shingle", "set_id", F.coalesce("component", "set_id").alias("component")))
@@ -237,7 +241,11 @@ def _open_pairs(met: DataFrame, groups: DataFrame, parts: DataFrame, share: int)
             .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    mixed = materialize(placed.join(main, "shingle").join(groups.drop("id", "parity"), "set_id"), "mixed")
+    return materialize(placed.join(main, "shingle").join(groups.drop("id", "parity"), "set_id"), "mixed")
+
+
+def _open_pairs(mixed: DataFrame, share: int) -> DataFrame:
+    """Pairs of groups that share a prefix shingle, may link and lie in different components."""
     a, b = mixed.where("component <> main").alias("a"), mixed.alias("b")
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.component") != F.col("b.component"))

@@ -11,6 +11,7 @@ that the models were not learnt from.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -151,8 +152,11 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, discount:
     share of toxic labels.
     """
     labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    labels = labels.withColumn("fold", F.pmod(F.xxhash64("id", F.lit(7)), F.lit(FOLDS)).cast("int"))
-    labelled = materialize(rows_of_ids(docs, materialize(labels, "labels")), "labelled")
+    labels = materialize(labels, "labels")
+    fold = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(FOLDS)).cast("int").alias("fold")
+    of_class = lambda toxic: labels.where(F.col("toxic") == toxic).select("id")
+    labelled = reduce(DataFrame.union, [rows_of_ids(docs, of_class(toxic)).select(
+        F.lit(toxic).alias("toxic"), fold, "text") for toxic in (True, False)])
     counts = materialize(word_counts(labelled), "words")
     models = [ToxicityModel(*told_words(counts, [k for k in range(FOLDS) if k != fold], discount), np.zeros(4))
               for fold in range(FOLDS)]
@@ -162,9 +166,9 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, discount:
         values = np.stack([m.mean_ratios(batch.column(2)) for m in models])[fold, np.arange(len(fold))]
         return values[:, 0], values[:, 1]
 
-    picked = [labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(most_rows).select("id")
+    picked = [of_class(toxic).orderBy(F.xxhash64("id"), "id").limit(most_rows).withColumn("toxic", F.lit(toxic))
               for toxic in (True, False)]
-    sample = labelled.join(F.broadcast(picked[0].union(picked[1])), "id").select("toxic", "fold", "text")
+    sample = docs.join(F.broadcast(picked[0].union(picked[1])), "id").select("toxic", fold, "text")
     seen = _map_texts(sample, compared, "toxic boolean, fold int, mean double, size double").toPandas()
     toxic = seen["toxic"].to_numpy(float)
     weights = fit_curve(seen[["mean", "size"]].to_numpy(float), toxic) if len(seen) else np.zeros(4)
