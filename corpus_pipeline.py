@@ -7,7 +7,10 @@ are mixed to their weights, and the result is dealt into shards. Each stage is
 written to shared storage and read again, so a lost executor costs no earlier
 stage.
 
-Rows without a doc_id are never dropped by the three filters, which go by it.
+Extra columns are carried along, and an empty table gives an empty result. Rows
+with a null or empty text are never near copies or leaks; the mix, which takes
+words, leaves them out. Rows without a doc_id are never dropped by the three
+filters, which go by it.
 The ids to drop are written first: then their size is known when the join is
 planned, and a short list is sent to the texts instead of shuffling them.
 """
@@ -57,8 +60,13 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every row's shard and place there, shards near equal in bytes."""
-    return shard_by_bytes(docs)
+    """Every row with its text, its shard and its place there; shards are near equal in bytes.
+
+    Null texts count as empty, and rows that repeat get places of their own. A
+    shard or slot column that the documents already have is replaced.
+    """
+    dealt = shard_by_bytes(docs, whole_rows=True)
+    return dealt.select(*[F.col(f"record.`{c}`") for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
 STAGES = [

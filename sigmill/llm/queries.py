@@ -49,13 +49,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_by_bytes(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Place documents into ``shards`` shards under a new slot map."""
-    placed = in_virtual_slots(docs)
+def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, whole_rows: bool = False) -> DataFrame:
+    """Place documents into ``shards`` shards under a new slot map; ``whole_rows`` adds each row as ``record``."""
+    placed = in_virtual_slots(docs, whole_rows=whole_rows)
     slot_bytes, slot_rows = slot_sizes(placed)
     out = sharded(placed, new_map(slot_bytes, shards), slot_rows)
     return out.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                      F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+                      F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", *(["record"] if whole_rows else []))
 
 
 def chat_digest(messages: DataFrame) -> DataFrame:

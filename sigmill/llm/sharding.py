@@ -74,8 +74,8 @@ def rebalanced(current: SlotMap, slot_bytes: dict[int, int], shards: int, tolera
 
 
 def in_virtual_slots(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     slots: int = VIRTUAL_SLOTS) -> DataFrame:
-    """(id, size, text_crc32, virtual_slot) of every document.
+                     slots: int = VIRTUAL_SLOTS, whole_rows: bool = False) -> DataFrame:
+    """(id, size, text_crc32, virtual_slot) of every document; with ``whole_rows`` also the row as ``record``.
 
     size is the text's UTF-8 bytes plus a fixed amount per row; a null text
     counts as empty. The slot comes from id and text, so rows without an id or
@@ -85,7 +85,8 @@ def in_virtual_slots(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return docs.select(
         F.col(id_column).alias("id"), (F.octet_length(body) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"),
-        F.pmod(F.xxhash64(F.col(id_column), body), F.lit(slots)).cast("int").alias("virtual_slot"))
+        F.pmod(F.xxhash64(F.col(id_column), body), F.lit(slots)).cast("int").alias("virtual_slot"),
+        *([F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")] if whole_rows else []))
 
 
 def slot_sizes(placed: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
