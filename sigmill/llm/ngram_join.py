@@ -34,7 +34,7 @@ from sigmill.llm.idbitmap import bitmap_place, id_bitmap, in_bitmap
 from sigmill.llm.textbatch import few_rows, mix, shingle_sets
 from sigmill.session import discard, materialize
 
-RUN = 1 << 22
+RUN = 1 << 21
 BITMAP_WORDS = 8
 BITS = [f"bits{i}" for i in range(BITMAP_WORDS)]
 PROFILE = ("id long, n_shingles long, set_id long, prefix array<long>, parity array<long>, "
@@ -44,7 +44,7 @@ PROFILE = ("id long, n_shingles long, set_id long, prefix array<long>, parity ar
 def common_shingles(docs: DataFrame, width: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (sorted) and counts of the ``most`` most common shingles.
 
-    Shingles are counted over all documents in runs of about four million;
+    Shingles are counted over all documents in runs of about two million;
     those found in fewer than three documents of a run are left out there. A run
     is sorted in place, and only what occurs three times is copied.
     """

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sigmill.plans.context import MarketData
 from sigmill.session import new_output_path
 from sigmill.sources import readers
 from sigmill.streaming.answers import run_answer_stream
 from sigmill.streaming.filings import FilingStreamPaths, run_filing_ingest
+from sigmill.streaming.prices import run_price_stream
 
 
 def _arrived_files(folder: str, name: str) -> str:
@@ -36,3 +38,9 @@ def stream_chat_answers(spark: SparkSession, folder: str, output: str | None = N
                              readers.read_questions(spark, folder), f"{base}/answers",
                              f"{base}/_checkpoint", base_path=folder).select(
         "request_id", "replied_at", "prompt", "section_no", "section")
+
+
+def stream_price_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Labels of all sources after every arrived price has been taken in."""
+    return run_price_stream(MarketData(spark, folder), _arrived_files(folder, "daily_prices"),
+                            output or new_output_path(spark, "price_stream"), base_path=folder).labels()
