@@ -70,7 +70,8 @@ def global_codes(rows: DataFrame) -> DataFrame:
     return rows.select("symbol").distinct().select("symbol", union.alias("codes"))
 
 
-def _scaled(labelled_split: DataFrame, latest: DataFrame) -> DataFrame:
+def scaled_by_training_rows(labelled_split: DataFrame, latest: DataFrame) -> DataFrame:
+    """Split rows and newest rows, scaled by the bounds of each symbol's training rows."""
     rows = labelled_split.unionByName(latest, allowMissingColumns=True)
     bounds = FE.training_bounds(rows, F.col("split") == "train")
     # A symbol without training rows keeps its rows, scaled to null; they are
@@ -104,7 +105,7 @@ def prepare_insider(m: MarketData, three_way: bool = False, folds: int = 5) -> D
              .select("symbol", "row_id", "trend", "features", "split", "role", "fold"))
     latest = feats.where(F.col("latest")).select("symbol", "row_id", "trend", "features",
                                                  F.lit("latest").alias("split"))
-    return _scaled(split, latest)
+    return scaled_by_training_rows(split, latest)
 
 
 def prepare_ratings(m: MarketData, folds: int = 5) -> DataFrame:
@@ -144,7 +145,7 @@ def prepare_filings(m: MarketData) -> DataFrame:
         "symbol", "row_id", "trend", "features", "split", "role")
     latest = feats.where(F.col("latest")).select("symbol", "row_id", "trend", "features",
                                                  F.lit("latest").alias("split"))
-    return _scaled(split, latest)
+    return scaled_by_training_rows(split, latest)
 
 
 # ---------------------------------------------------------------- training
