@@ -14,7 +14,7 @@ executor never replays the label pipeline.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +53,7 @@ class ModelSettings:
     folds: int = 5
     n_classes: int = 2
     models: list[str] = field(default_factory=lambda: ["gbt", "random_forest", "mlp"])
+    complete_only: bool = False  # leave rows with a gap out of the results, too
     variant: str = ""
 
 
@@ -91,7 +92,7 @@ def prepare_insider(m: MarketData, three_way: bool = False, folds: int = 5) -> D
     else:
         rows = insider_rows(m)
         feats = insider_feature_table(m, global_codes(rows))
-    feats = materialize(feats, "insider_features")
+    feats = materialize(feats.withColumn("gap", MD.has_null_feature()), "insider_features")
     labelled = feats.where(F.col("trend").isNotNull() & ~F.col("latest"))
     split = materialize(SP.stratified_split(labelled), "insider_split")
     roles = SP.validation_tail_by_hash(split).select(
@@ -102,8 +103,8 @@ def prepare_insider(m: MarketData, three_way: bool = False, folds: int = 5) -> D
                         & (split["row_id"] == roles["_r_row"]), "left")
              .join(fold, (split["symbol"] == fold["_f_symbol"])
                    & (split["row_id"] == fold["_f_row"]), "left")
-             .select("symbol", "row_id", "trend", "features", "split", "role", "fold"))
-    latest = feats.where(F.col("latest")).select("symbol", "row_id", "trend", "features",
+             .select("symbol", "row_id", "trend", "features", "gap", "split", "role", "fold"))
+    latest = feats.where(F.col("latest")).select("symbol", "row_id", "trend", "features", "gap",
                                                  F.lit("latest").alias("split"))
     return scaled_by_training_rows(split, latest)
 
@@ -156,6 +157,7 @@ class TrainedSource:
     labelled_symbols: DataFrame  # one row per symbol with a labelled row
     oof: DataFrame | None = None
     held: DataFrame | None = None  # training rows kept in memory; release when done
+    gaps: DataFrame | None = None  # rows with a null feature, per symbol and split
 
 
 def _finalise(rows: DataFrame) -> DataFrame:
@@ -168,15 +170,22 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
 
     Every test and latest row is scored: gaps in features are filled from the
     training rows, and a model without training rows predicts their most
-    frequent class (the first class if there is none).
+    frequent class (the first class if there is none). Rows marked in a column
+    ``gap`` teach no model; with ``complete_only`` they are not scored either.
     """
     spark = prepared.sparkSession
     shared_folder(spark)
     prepared = materialize(prepared, f"{settings.source}_prepared")
     labelled_symbols = prepared.where(F.col("trend").isNotNull()).select("symbol").distinct()
-    clean = MD.with_vector(_finalise(FE.fill_missing(prepared, F.col("split") == "train")))
-    train = clean.where(F.col("split") == "train")
+    gap = F.col("gap") if "gap" in prepared.columns else F.lit(False)
+    gaps = prepared.where(gap).groupBy("symbol", "split").agg(F.count("*").alias("n_rows"))
+    # Every model and every scoring reads these rows; they are filled once.
+    filled = materialize(FE.fill_missing(prepared, F.col("split") == "train"), f"{settings.source}_filled")
+    clean = MD.with_vector(_finalise(filled))
+    train = clean.where((F.col("split") == "train") & ~gap)
     scored = clean.where(F.col("split").isin("test", "latest"))
+    if settings.complete_only:
+        scored = scored.where(~gap)
     n_train = train.count()
     train = MD.sized_for_fitting(train, n_train).persist()
     nc = settings.n_classes
@@ -210,7 +219,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
     fitted = MD.fit_all(jobs, parallelism)
 
     parts = {}
-    for name in [x for x in settings.models if x != "stacking"]:
+    for name in needed:
         parts[name] = MD.score(fitted[name], scored, nc, shares=shares,
                                one_vs_rest=(one_vs_rest and name == "gbt"))
     oof = None
@@ -236,7 +245,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
             (F.col("symbol") == F.col("_s")) & (F.col("row_id") == F.col("_r")))
         base = base.withColumn("meta_vec", array_to_vector(F.array("_g", "_f")))
         parts["stacking"] = MD.score(meta, base, nc, shares=shares)
-    preds = _collect(settings.source, parts)
+    preds = _collect(settings.source, {name: parts[name] for name in settings.models if name in parts})
     if settings.average:
         voters = tuple(x for x in settings.models if x != "stacking")
         avg_in = preds.where(F.col("model").isin(*voters))
@@ -245,7 +254,7 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
         preds = preds.unionByName(voted.select(
             F.lit(settings.source).alias("source"), F.lit("average").alias("model"), "symbol",
             "row_id", "split", "label", "prediction", "probability"))
-    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, oof, train)
+    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, oof, train, gaps)
 
 
 def _collect(source: str, parts: dict) -> DataFrame:
@@ -302,6 +311,7 @@ class SourceRun:
     signals: DataFrame
     predictions: DataFrame
     oof: DataFrame | None
+    gaps: DataFrame | None = None
 
 
 # Written runs of this process, by session, input files, source and parameters. A
@@ -323,7 +333,8 @@ def _run(m: MarketData, settings: ModelSettings, prepare) -> SourceRun:
     oof = _write(trained.oof, f"{settings.source}_oof") if trained.oof is not None else None
     if trained.held is not None:
         trained.held.unpersist()
-    run = SourceRun(sig, preds, oof)
+    gaps = _write(trained.gaps, f"{settings.source}_gaps") if trained.gaps is not None else None
+    run = SourceRun(sig, preds, oof, gaps)
     _RUNS[key] = run
     return run
 
@@ -366,9 +377,16 @@ def three_way_insider_signals(spark: SparkSession, folder: str) -> DataFrame:
     return run.signals.select("symbol", "model", "trend", "accuracy", "n_test")
 
 
+def complete_run(m: MarketData, model: str) -> SourceRun:
+    """One insider model, fitted and tried on trades without null features.
+
+    The run's ``gaps`` table counts the trades left out, per symbol and split.
+    """
+    return _run(m, replace(INSIDER, models=[model], average=False, complete_only=True, variant="complete"), prepare_insider)
+
+
 def _model_rows(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    preds = insider_run(MarketData(spark, folder)).predictions
-    return preds.where(F.col("model") == model).select(
+    return complete_run(MarketData(spark, folder), model).predictions.select(
         "symbol", "row_id", "split", "label", "prediction", "probability")
 
 
@@ -394,7 +412,7 @@ def train_stacking(spark: SparkSession, folder: str) -> DataFrame:
 
 def stacking_oof_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold Hold probabilities of both base models per insider training row."""
-    return insider_run(MarketData(spark, folder)).oof.select(
+    return complete_run(MarketData(spark, folder), "stacking").oof.select(
         "symbol", "row_id", "fold", "gbt_hold_probability", "rf_hold_probability")
 
 
