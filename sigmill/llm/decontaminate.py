@@ -26,24 +26,21 @@ FILTER_BITS = 22
 MATCH, CHANGE, GAP = 2, -1, -1
 
 
-def item_seeds(items: DataFrame, width: int) -> DataFrame:
-    """(item, seed, words) of items (item, text); words is the item's word hashes."""
+def item_words(items: DataFrame, width: int) -> DataFrame:
+    """(item, words, seeds) of items (item, text): hashes of its words in order, and of its distinct n-grams."""
     def listed(batches):
         for batch in batches:
-            owners, seeds, texts = [], [], []
-            for first, offsets, data in text_slices(batch.column(1)):
+            texts, seeds = [], []
+            for _, offsets, data in text_slices(batch.column(1)):
                 words, rows = word_hashes(offsets, data, letters=True)
-                for i, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
-                    own = words[a:b]
-                    for seed in np.unique(ngram_hashes(own, width)).view(np.int64):
-                        owners.append(first + i)
-                        seeds.append(seed)
-                        texts.append(own.view(np.int64))
+                for a, b in zip(rows[:-1], rows[1:]):
+                    texts.append(words[a:b].view(np.int64))
+                    seeds.append(np.unique(ngram_hashes(words[a:b], width)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(seeds, pa.int64()),
-                 pa.array(texts, pa.list_(pa.int64()))], ["item", "seed", "words"])
+                [batch.column(0), pa.array(texts, pa.list_(pa.int64())), pa.array(seeds, pa.list_(pa.int64()))],
+                ["item", "words", "seeds"])
 
-    return items.select("item", "text").mapInArrow(listed, "item long, seed long, words array<long>")
+    return items.select("item", "text").mapInArrow(listed, "item long, words array<long>, seeds array<long>")
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -115,13 +112,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 3, share: float =
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     items = items.where(F.col(item_column).isNotNull()).select(
         F.col(item_column).cast("long").alias("item"), F.col(text_column).alias("text"))
-    seeds = materialize(item_seeds(items, width), "seeds")
-    longest = seeds.agg(F.max(F.size("words"))).first()[0] or 0
+    told = materialize(item_words(items, width), "items")
+    seeds = told.select("item", F.explode("seeds").alias("seed"))
+    longest = told.agg(F.max(F.size("words"))).first()[0] or 0
     near = materialize(passages(docs, width, seed_filter(seeds), longest)
                        .withColumn("passage", F.xxhash64("id", "words")), "passages")
     pairs = (near.select("passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item"), "seed")
              .select("passage", "item").distinct())
-    whole = seeds.groupBy("item").agg(F.max("words").alias("item_words"))
+    whole = told.groupBy("item").agg(F.max("words").alias("item_words"))
 
     def points(item: np.ndarray, passage: np.ndarray) -> int:
         enough_shared = np.isin(item, passage).sum() >= min(share * len(item), enough)

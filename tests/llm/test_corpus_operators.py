@@ -281,3 +281,13 @@ def test_rare_toxic_words_count_in_all_labelled_rows(spark):
     model = learn(docs, spark.range(600).select("id", (F.col("id") % 2 == 1).alias("toxic")), most_rows=40)
     ratio = model.mean_ratios(pa.array(["foul", "vile", "plain"]))[:, 0]
     assert ratio[0] > 0 and ratio[1] > 0 and ratio[2] == 0
+
+
+def test_a_very_long_benchmark_item_is_kept_once(spark):
+    words = some_text(77, 20_000)
+    items = spark.createDataFrame([(1, words), (2, None)], "item_id long, text string")
+    told = decontaminate.item_words(items.select(F.col("item_id").alias("item"), "text"), 3).collect()
+    assert sorted((r.item, len(r.words), len(r.seeds)) for r in told) == [(1, 20_000, 19_998), (2, 0, 0)]
+    part = " ".join(words.split()[500:560])
+    found = decontaminate.find_leaks(table(spark, [part, some_text(78)]), items).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 1)]
