@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigmill.operators import labels as L
 from sigmill.operators import quality as Q
+from sigmill.operators.identities import identify_names
 from sigmill.plans.context import MarketData
 from sigmill.plans.labels import insider_trade_labels_table
 from sigmill.sources import readers
@@ -51,3 +52,8 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
         "n_statements": m.statements,
     }
     return Q.symbol_coverage(m.companies, sources)
+
+
+def insider_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every insider name as written, with the person it stands for and its number of trades."""
+    return identify_names(MarketData(spark, folder).raw_trades)
