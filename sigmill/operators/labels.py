@@ -36,7 +36,7 @@ def _calendar_days(priced: DataFrame, history: DataFrame, rows: int) -> DataFram
 
     ``n_rows`` is the day's number of trades (1 for a day without trades);
     the day covers positions ``first_pos .. last_pos`` of the symbol's joined
-    series. ``newer`` holds ``(last_pos, adj_close)`` of the ``rows - 2``
+    series. ``newer`` holds ``(last_pos, adj_close, date)`` of the ``rows - 2``
     newer days, the only ones a trailing frame of ``rows`` rows can reach.
     """
     per_day = (priced.groupBy(F.col("symbol").alias("_d_symbol"),
@@ -54,14 +54,16 @@ def _calendar_days(priced: DataFrame, history: DataFrame, rows: int) -> DataFram
                 newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long"))
             .withColumn("last_pos", F.col("first_pos") + F.col("n_rows") - 1)
             .withColumn("total_rows", F.sum("n_rows").over(Window.partitionBy("symbol")))
-            .withColumn("older_close", F.lead("adj_close").over(newest_first)))
+            .withColumn("older_close", F.lead("adj_close").over(newest_first))
+            .withColumn("older_date", F.lead("price_date").over(newest_first)))
     if rows >= 3:
         days = days.withColumn("newer", F.collect_list(
-            F.struct(F.col("last_pos").alias("pos"), F.col("adj_close").alias("close")))
+            F.struct(F.col("last_pos").alias("pos"), F.col("adj_close").alias("close"),
+                     F.col("price_date").alias("date")))
             .over(newest_first.rowsBetween(-(rows - 2), -1)))
     else:
         days = days.withColumn("newer", F.array().cast(
-            "array<struct<pos:bigint,close:double>>"))
+            "array<struct<pos:bigint,close:double,date:date>>"))
     return days
 
 
@@ -72,6 +74,7 @@ def trade_calendar_rows(priced: DataFrame, history: DataFrame, rows: int = 30) -
     for a day without trades. Ordered newest first by ``price_date`` then
     ``row_id``, ``s`` is the next row's adjusted close and ``peak_price`` the
     largest non-null ``s`` over the row and the ``rows - 1`` rows before it.
+    ``window_end`` is the newest date whose close, null or not, this looks at.
     """
     days = _calendar_days(priced, history, rows)
     in_day = number_rows_bucketed(
@@ -93,14 +96,17 @@ def trade_calendar_rows(priced: DataFrame, history: DataFrame, rows: int = 30) -
     # adj_close positions the frame reaches: the newest row's close never counts.
     lo = F.greatest(F.lit(1), pos - F.lit(rows - 2))
     hi = F.least(F.col("total_rows") - 1, pos + 1)
-    own = F.when(F.greatest(lo, F.col("first_pos")) <= F.least(hi, F.col("last_pos")),
-                 F.col("adj_close"))
+    sees_own = F.greatest(lo, F.col("first_pos")) <= F.least(hi, F.col("last_pos"))
+    own = F.when(sees_own, F.col("adj_close"))
     newer = F.array_max(F.transform(
         F.filter("newer", lambda x: (x["pos"] >= lo) & x["close"].isNotNull()),
         lambda x: x["close"]))
     older = F.when(hi > F.col("last_pos"), F.col("older_close"))
+    newest = F.coalesce(
+        F.array_max(F.transform(F.filter("newer", lambda x: x["pos"] >= lo), lambda x: x["date"])),
+        F.when(sees_own, F.col("price_date")), F.when(hi > F.col("last_pos"), F.col("older_date")))
     return allrows.select("symbol", "price_date", "adj_close", "row_id", "transactionPrice",
-                          F.greatest(own, newer, older).alias("peak_price"))
+                          F.greatest(own, newer, older).alias("peak_price"), newest.alias("window_end"))
 
 
 def trade_price_calendar(priced: DataFrame, history: DataFrame) -> DataFrame:
@@ -133,7 +139,7 @@ def insider_trade_labels(trades: DataFrame, prices: DataFrame, as_of, limit: flo
     labelled = (calendar.where(F.col("row_id").isNotNull()
                                & F.col("transactionPrice").isNotNull())
                 .select("symbol", "row_id", F.col("price_date").alias("filingDate"),
-                        "transactionPrice", "peak_price",
+                        "transactionPrice", "peak_price", "window_end",
                         pct_change("transactionPrice", "peak_price").alias("pct_change")))
     label = trend_label_3way if three_way else trend_label
     return labelled.withColumn("trend", label("pct_change", limit))

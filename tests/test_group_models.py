@@ -90,3 +90,24 @@ def test_saved_model_calls_unseen_names_and_codes_alike_each_time(spark, sf001,
                         .collect()), key=str) for s in (spark, fresh)]
     assert calls[0] == calls[1] and len(calls[0]) == asked.count()
     assert all(abs(sum(p) - 1) < 1e-9 for *_, p in calls[0])
+
+
+def test_no_training_trade_looks_into_its_test_block(spark, sf001):
+    m = MarketData(spark, sf001)
+    rows = [r for r in m.insider_labels.collect() if r["trend"]]
+    days = sorted({r["filingDate"] for r in rows})
+    blocks = group_signals.time_blocks(days, 6)
+    size = len(days) // 7
+    assert [days.index(end) - days.index(start) + 1 for start, end in blocks] == [size] * 6 and blocks[-1][1] == days[-1]
+    found = {(r["fold"], r["symbol"]): r for r in group_signals.purged_trade_backtest(spark, sf001).collect()}
+    for fold, (start, end) in enumerate(blocks):
+        for symbol in {r["symbol"] for r in rows}:
+            own = [r for r in rows if r["symbol"] == symbol]
+            before = [r for r in own if r["filingDate"] < start]
+            tested = [r for r in own if start <= r["filingDate"] <= end]
+            settled = sum(r["window_end"] < start for r in before)
+            if tested:
+                r = found.pop((fold, symbol))
+                assert (r["test_start"], r["n_train"], r["n_purged"], r["n_test"]) == (start, settled, len(before) - settled, len(tested))
+                assert 0 <= r["accuracy"] <= 1 and 0 <= r["random_accuracy"] <= 1
+    assert not found

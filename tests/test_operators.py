@@ -54,8 +54,9 @@ def test_trailing_peak_matches_row_frame_with_same_day_trades(spark):
     priced = spark.createDataFrame(trades, "symbol string, filingDate date, row_id bigint, "
                                            "transactionPrice double")
     for rows in (30, 5, 3):
-        got = {(r.price_date, r.row_id): r.peak_price
-               for r in L.trade_calendar_rows(priced, history, rows).collect()}
+        found = L.trade_calendar_rows(priced, history, rows).collect()
+        got = {(r.price_date, r.row_id): r.peak_price for r in found}
+        ends = {(r.price_date, r.row_id): r.window_end for r in found}
         # Brute force: the joined series newest first, shift, trailing max.
         by_day = {}
         for t in trades:
@@ -68,6 +69,8 @@ def test_trailing_peak_matches_row_frame_with_same_day_trades(spark):
         for i, (d, i_d, _) in enumerate(series):
             window = [v for v in shifted[max(0, i - rows + 1): i + 1] if v is not None]
             assert got[(d, i_d)] == (max(window) if window else None), (rows, d, i_d)
+            seen = [x[0] for x in series[max(0, i - rows + 1) + 1: i + 2]]
+            assert ends[(d, i_d)] == max(seen, default=None), (rows, d, i_d)
 
 
 def test_monthly_peaks_and_centred_peak(spark):
