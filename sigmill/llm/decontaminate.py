@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigmill.llm.textbatch import ngram_hashes, text_slices, word_hashes
+from sigmill.llm.textbatch import few_rows, ngram_hashes, text_slices, word_hashes
 from sigmill.session import materialize
 
 FILTER_BITS = 22
@@ -71,7 +71,7 @@ def passages(docs: DataFrame, width: int, can: np.ndarray, reach: int) -> DataFr
     Runs that overlap are one passage, so a document gives each word once.
     """
     def cut(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             owners, seeds, texts = [], [], []
             for row, words, at, found in _seed_hits(batch.column(1), width, can):
                 edges = np.flatnonzero(np.diff(at) > 2 * reach) + 1
