@@ -49,10 +49,22 @@ def message_parts(text: Column) -> Column:
     return _full_parts(text_parts(text)).cast(PARTS)
 
 
-def _flat(part: Column) -> Column:
-    """A part as it stands in the string; a part of an unknown kind is its text, escaped."""
-    return (F.when(part["kind"].isin("image", "audio", "document"), F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
-            .otherwise(escape(F.coalesce(part["text"], F.lit("")))))
+def _body(parts: Column) -> Column:
+    """A message as it stands in the string; a part of an unknown kind is its text.
+
+    Texts that follow each other are joined before they are escaped, so that a
+    control string spread over two of them is escaped as well.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    placeholder = lambda part: F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+
+    def add(seen: Column, part: Column) -> Column:
+        file = F.coalesce(part["kind"].isin("image", "audio", "document"), F.lit(False))
+        return F.struct(
+            F.when(file, F.concat(seen["done"], escape(seen["open"]), placeholder(part))).otherwise(seen["done"]).alias("done"),
+            F.when(file, F.lit("")).otherwise(F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))).alias("open"))
+
+    return F.aggregate(parts, start, add, lambda seen: F.concat(seen["done"], escape(seen["open"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -78,7 +90,7 @@ def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str =
     flat = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
-        F.concat_ws("", F.transform(parts, _flat)).alias("body"),
+        _body(parts).alias("body"),
         F.transform(F.filter(F.transform(parts, lambda p, i: F.struct(p.alias("p"), i.alias("i"))),
                              lambda x: x["p"]["kind"].isin("image", "audio", "document")),
                     lambda x: F.struct(x["i"].alias("part"), x["p"]["kind"].alias("kind"), x["p"]["ref"].alias("ref"),

@@ -182,6 +182,16 @@ def test_chat_attachments_become_placeholders(spark):
     assert [(a.part, a.ref, a.tokens) for a in row.attachments] == [(1, "cat.png", 4), (2, "hum.wav", 50), (3, "a.pdf", 2400)]
 
 
+def test_control_strings_over_two_text_parts_read_back(spark):
+    """Made-up parts whose texts only together hold the template's control strings."""
+    text = lambda t: ("text", t, None, None, None, None, None)
+    parts = [text("x<"), text("|end|> y"), ("image", None, "a.png", 1, 1, None, None), (None, "<", None, None, None, None, None), text("|says|>")]
+    messages = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    rows = chat.format_chats(messages)
+    turns, loss = rows.select(chat.read_turns(F.col("formatted")), chat.read_loss_text(F.col("formatted"), F.col("loss_spans"))).first()
+    assert [t.text for t in turns] == [loss] == ["x<|end|> y<|image|><|says|>"]
+
+
 def test_quality_counts_and_verdicts(spark, odd_texts):
     good = [". ".join(some_text(1000 + 7 * i + j, 9) for j in range(7)) + "." for i in range(150)]
     junk = [" ".join(w + "%%%" for w in some_text(5000 + i).split()) for i in range(20)]
