@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmill.operators.asof import known_on
-from sigmill.operators.features import FILING_FEATURES
+from sigmill.operators.features import FILING_FEATURES, labelled_trades
+from sigmill.operators.identities import identify_names
+from sigmill.operators.outcomes import settled_records
 from sigmill.plans.context import MarketData
 from sigmill.plans.features import filing_feature_table
+from sigmill.session import materialize
 from sigmill.sources.schemas import RATING_COUNTS
 
 
@@ -38,3 +41,20 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     return known_features_table(MarketData(spark, folder)).select(
         "symbol", "row_id", "filingDate", "trend", "rating_date", "estimate_date", "statement_date", "period",
         "fillingDate", "features")
+
+
+def insider_track_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade with its person's record on that day: earlier trades that had turned out Buy, of those settled.
+
+    All companies and all spellings of a name count together. A trade without a
+    name has no person and no record.
+    """
+    m = MarketData(spark, folder)
+    people = identify_names(m.raw_trades).select(F.col("name").alias("_name"), "person")
+    trades = materialize(labelled_trades(m.insider_labels, m.trades).join(people, F.col("name") == F.col("_name"), "left").select(
+        "symbol", "row_id", "filingDate", "window_end", "trend", "person"), "trades_of_people")
+    records = settled_records(trades.where("person is not null"))
+    none = F.lit(0).cast("long")
+    return trades.join(records, ["person", "filingDate"], "left").select(
+        "symbol", "row_id", "filingDate", "person", F.coalesce("n_settled", none).alias("n_settled"),
+        F.coalesce("n_buy", none).alias("n_buy"), F.try_divide("n_buy", "n_settled").alias("buy_share"))
