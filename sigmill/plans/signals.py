@@ -132,18 +132,22 @@ def prepare_ratings(m: MarketData, folds: int = 5) -> DataFrame:
             .unionByName(latest.select(*cols), allowMissingColumns=True))
 
 
-def prepare_filings(m: MarketData) -> DataFrame:
-    """Scaled filing rows with stratified split and network role; ``row_id`` is
-    the filing's rank newest first."""
+def prepare_filings(m: MarketData, folds: int = 5) -> DataFrame:
+    """Scaled filing rows with stratified split, network role and fold; ``row_id``
+    is the filing's rank newest first."""
     feats = filing_feature_table(m).withColumn("row_id", F.row_number().over(filing_order())
                                                .cast("long"))
     labelled = feats.where(F.col("trend").isNotNull() & ~F.col("latest"))
     split = SP.stratified_split(labelled.select("symbol", "row_id", "trend", "features"))
     roles = SP.validation_tail_by_hash(split).select(
         F.col("symbol").alias("_r_symbol"), F.col("row_id").alias("_r_row"), "role")
-    split = split.join(roles, (split["symbol"] == roles["_r_symbol"])
-                       & (split["row_id"] == roles["_r_row"]), "left").select(
-        "symbol", "row_id", "trend", "features", "split", "role")
+    fold = SP.stacking_folds(split, folds).select(
+        F.col("symbol").alias("_f_symbol"), F.col("row_id").alias("_f_row"), "fold")
+    split = (split.join(roles, (split["symbol"] == roles["_r_symbol"])
+                        & (split["row_id"] == roles["_r_row"]), "left")
+             .join(fold, (split["symbol"] == fold["_f_symbol"])
+                   & (split["row_id"] == fold["_f_row"]), "left")
+             .select("symbol", "row_id", "trend", "features", "split", "role", "fold"))
     latest = feats.where(F.col("latest")).select("symbol", "row_id", "trend", "features",
                                                  F.lit("latest").alias("split"))
     return scaled_by_training_rows(split, latest)
@@ -158,6 +162,8 @@ class TrainedSource:
     oof: DataFrame | None = None
     held: DataFrame | None = None  # training rows kept in memory; release when done
     gaps: DataFrame | None = None  # rows with a null feature, per symbol and split
+    filled: DataFrame | None = None  # written rows that the models read
+    fitted: dict = field(default_factory=dict)  # models by name; None where no row could teach
 
 
 def _finalise(rows: DataFrame) -> DataFrame:
@@ -254,7 +260,8 @@ def train_source(prepared: DataFrame, settings: ModelSettings,
         preds = preds.unionByName(voted.select(
             F.lit(settings.source).alias("source"), F.lit("average").alias("model"), "symbol",
             "row_id", "split", "label", "prediction", "probability"))
-    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, oof, train, gaps)
+    return TrainedSource(preds.select(*PREDICTION_COLUMNS), labelled_symbols, oof, train, gaps, filled,
+                         {name: fitted[name] for name in needed})
 
 
 def _collect(source: str, parts: dict) -> DataFrame:
@@ -312,6 +319,8 @@ class SourceRun:
     predictions: DataFrame
     oof: DataFrame | None
     gaps: DataFrame | None = None
+    filled: DataFrame | None = None
+    fitted: dict = field(default_factory=dict)
 
 
 # Written runs of this process, by session, input files, source and parameters. A
@@ -334,7 +343,7 @@ def _run(m: MarketData, settings: ModelSettings, prepare) -> SourceRun:
     if trained.held is not None:
         trained.held.unpersist()
     gaps = _write(trained.gaps, f"{settings.source}_gaps") if trained.gaps is not None else None
-    run = SourceRun(sig, preds, oof, gaps)
+    run = SourceRun(sig, preds, oof, gaps, trained.filled, trained.fitted)
     _RUNS[key] = run
     return run
 
@@ -370,6 +379,15 @@ def estimate_signals(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_run(MarketData(spark, folder)).signals.select(*SIGNAL_COLUMNS)
 
 
+STACKED_ESTIMATE = replace(ESTIMATE, stacking=True, average=True, models=["gbt", "random_forest", "mlp", "stacking"])
+
+
+def filing_stacking_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate-and-results models combined by stacking and by averaging: call on the newest filing."""
+    run = _run(MarketData(spark, folder), STACKED_ESTIMATE, prepare_filings)
+    return run.signals.where(F.col("model").isin("stacking", "average")).select(*SIGNAL_COLUMNS)
+
+
 def three_way_insider_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Insider models on Sell / Hold / Buy labels: three-way call and accuracy."""
     run = _run(MarketData(spark, folder), THREE_WAY,
