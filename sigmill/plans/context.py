@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +42,11 @@ class MarketData:
     @property
     def version(self) -> frozenset:
         """Names, sizes and times of the market tables' files, to notice changed input."""
-        tables = (readers.read_trades(self.spark, self.folder), readers.read_ratings(self.spark, self.folder),
-                  readers.read_estimates(self.spark, self.folder), readers.read_statements(self.spark, self.folder),
-                  readers.read_table(self.spark, self.folder, "daily_prices"))
-        files = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-                 for t in tables]
-        return frozenset(map(tuple, reduce(DataFrame.union, files).distinct().collect()))
+        tables = ("insider_trades", "analyst_ratings", "analyst_estimates", "income_statements", "daily_prices")
+        # Listing a binary source without its content column opens no file.
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load([readers.table_path(self.folder, t) for t in tables]))
+        return frozenset(map(tuple, files.select("path", "length", "modificationTime").collect()))
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the shared checkpoint folder and read it from there.
