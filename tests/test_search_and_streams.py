@@ -4,11 +4,12 @@ and a small model fit, all on rows built here."""
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sigmill.operators.features import fill_missing
-from sigmill.operators.neighbours import (approximate_neighbours, minority_rows,
+from sigmill.operators.neighbours import (_Cells, _planes, approximate_neighbours, minority_rows,
                                           nearest_neighbours)
 from sigmill.operators.oversample import smote
 from sigmill.plans.answers import answer_questions
@@ -64,6 +65,19 @@ def test_approximate_neighbours_find_most_pairs(spark):
     assert all(got.get(key) for key in exact)
 
 
+def test_few_cells_are_reached_by_a_row():
+    points = np.random.default_rng(4).random((20_000, 3))
+    axis, place, child = _planes(points[::32])
+    cells = _Cells([{"axis": axis, "place": place, "child": child}])
+    cell = cells.of(np.zeros(len(points), np.int64), points)
+    assert np.bincount(cell).max() < 2_000
+    visits = 0
+    for c in np.unique(cell):
+        own = points[cell == c]
+        visits += len(cells.reached(c, own, np.full(len(own), 0.04), None)[0])
+    assert visits < 3 * len(points)
+
+
 def test_smote_balances_classes_on_segments(spark):
     rnd = random.Random(2)
     data = [("X", i, "Buy" if i < 12 else "Hold", [rnd.random(), rnd.random()]) for i in range(40)]
