@@ -65,6 +65,18 @@ def test_approximate_neighbours_find_most_pairs(spark):
     assert all(got.get(key) for key in exact)
 
 
+def test_many_equal_rows_are_searched_without_copying_them_around(spark):
+    rnd = random.Random(3)
+    same = [("A", i, [0.5, 0.5]) for i in range(0, 600, 2)]
+    rows = same + [("A", i, [rnd.random(), rnd.random()]) for i in range(1, 600, 2)] + [("B", 1, [0.0, 0.0])]
+    df = spark.createDataFrame(rows, "symbol string, row_id long, features array<double>")
+    got, exact = {}, _brute(rows, 5)
+    for r in nearest_neighbours(df, ["symbol"], k=5, first_window=8).collect():
+        got.setdefault((r.symbol, r.row_id), {})[r.neighbour_rank] = r.neighbour_row_id
+    assert {key: [n for _, n in found] for key, found in exact.items() if found} == {
+        key: [found[i] for i in sorted(found)] for key, found in got.items()}
+
+
 def test_few_cells_are_reached_by_a_row():
     points = np.random.default_rng(4).random((20_000, 3))
     axis, place, child = _planes(points[::32])
