@@ -14,7 +14,7 @@ from sigmill.operators.components import connected_components
 from sigmill.llm.idbitmap import bitmap_place
 from sigmill.llm.language import identify, page_evidence
 from sigmill.llm.ngram_join import near_copy_components
-from sigmill.llm.personal_data import find_personal_data, redact
+from sigmill.llm.personal_data import candidates, described, examples, find_personal_data, redact
 from sigmill.llm.quality_rules import judge
 from sigmill.llm.queries import chat_digest, shard_by_bytes
 from sigmill.llm.textbatch import shingle_sets
@@ -201,6 +201,17 @@ def test_quality_counts_and_verdicts(spark, odd_texts):
     assert rows[170].n_words == 0 and len(rows) == 170 + len(odd_texts)
 
 
+def test_every_candidate_teaches_what_is_personal(spark):
+    # Made-up numbers and keys, not real ones.
+    text = F.concat(F.lit("order 1000000"), F.col("id") % 7, F.lit(" token = 'abcdefgh12345678'"))
+    docs = spark.range(21_000).select("id", text.alias("text"))
+    spans = described(candidates(docs)[1]).where(F.col("kind").isin("number", "secret"))
+    known = examples(spans)
+    assert known.count() < 100
+    assert {r["kind"]: r["n"] for r in known.groupBy("kind").agg(F.sum("n").alias("n")).collect()} == {
+        "number": 21_000, "secret": 21_000}
+
+
 def test_personal_data_spans(spark):
     """Addresses and numbers are made up; the card number is a well-known test number."""
     text = "é a@b.com_x@y.org 1.2.3.4.5 999.1.1.1 +1 (555) 010-4477, card 4111-1111-1111-1111"
