@@ -223,3 +223,17 @@ def test_row_numbers_hold_without_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     assert sum(r.rows for r in got) == 40_000
     assert all(r.rows == r.numbers == r.last for r in got)
+
+
+def test_numbered_rows_are_not_dealt_out_again(spark, capsys):
+    rows = spark.range(200).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    number_rows(rows, ["k"], ["v"], "n").explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_day_hands_on_no_more_frames_than_it_has_rows(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(60)]
+    history = spark.createDataFrame([("A", d, float(i)) for i, d in enumerate(days)], "symbol string, price_date date, adj_close double")
+    trades = spark.createDataFrame([("A", days[i % 20], i) for i in range(1000)], "symbol string, filingDate date, row_id long")
+    found = L._calendar_days(trades, history, 30).select("n_rows", F.size("frames").alias("n")).collect()
+    assert {(r["n_rows"], r["n"]) for r in found} == {(50, 31), (1, 1)}
