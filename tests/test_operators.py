@@ -237,3 +237,14 @@ def test_a_day_hands_on_no_more_frames_than_it_has_rows(spark):
     trades = spark.createDataFrame([("A", days[i % 20], i) for i in range(1000)], "symbol string, filingDate date, row_id long")
     found = L._calendar_days(trades, history, 30).select("n_rows", F.size("frames").alias("n")).collect()
     assert {(r["n_rows"], r["n"]) for r in found} == {(50, 31), (1, 1)}
+
+
+def test_quotas_go_to_the_rows_of_a_split(spark, capsys):
+    rows = spark.range(50).selectExpr("'A' symbol", "id row_id", "if(id % 2 = 0, 'Buy', 'Hold') trend")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        SP.stratified_split(rows).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
