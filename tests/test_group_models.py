@@ -111,3 +111,16 @@ def test_no_training_trade_looks_into_its_test_block(spark, sf001):
                 assert (r["test_start"], r["n_train"], r["n_purged"], r["n_test"]) == (start, settled, len(before) - settled, len(tested))
                 assert 0 <= r["accuracy"] <= 1 and 0 <= r["random_accuracy"] <= 1
     assert not found
+
+
+def test_one_model_scores_rows_where_they_lie(spark, sf001, capsys):
+    rows = spark.createDataFrame([("all", i, [float(i % 7), None if i % 3 else 1.0], float(i % 7 > 3)) for i in range(300)], SCHEMA)
+    models = GM.fit_groups(rows, ["symbol"], ["gbt"])
+    scored = GM.score_by_one(models, rows)
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    dealt = {r["row_id"]: r["probability"] for r in GM.score_groups(models, rows, ["symbol"]).collect()}
+    assert {r["row_id"]: r["probability"] for r in scored.collect()} == dealt
+    assert GM.score_by_one(models.where("false"), rows).select(GM.called()).distinct().collect() == [(None,)]
+    m = MarketData(spark, sf001)
+    assert m.at("2025-01-01").trades is m.trades
