@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,14 @@ class TouchedSymbols(MarketData):
 
     def __init__(self, market: MarketData, touched: DataFrame, prices: DataFrame):
         super().__init__(market.spark, market.folder, market.as_of, market.limit)
-        self.touched = touched
+        self.market, self.touched = market, touched
         self.prices = materialize(self._only(prices), "prices-so-far")
 
+    @cached_property
+    def trades(self) -> DataFrame:
+        """The symbols' share of all trades, which are numbered once for all batches."""
+        return self._only(self.market.trades)
+
     def _only(self, df: DataFrame) -> DataFrame:
         return df.join(self.touched, "symbol", "left_semi")
 

@@ -13,9 +13,12 @@ from sigmill.operators.neighbours import (_Cells, _planes, approximate_neighbour
                                           nearest_neighbours)
 from sigmill.operators.oversample import smote
 from sigmill.plans.answers import answer_questions
+from sigmill.plans.context import MarketData
 from sigmill.plans.signals import ModelSettings, signals, train_source
 from sigmill.plans.streams import stream_chat_answers
+from sigmill.session import materialize
 from sigmill.streaming.filings import FilingStreamPaths, run_filing_ingest
+from sigmill.streaming.prices import TouchedSymbols
 from sigmill.sources.schemas import TRADES
 
 
@@ -187,3 +190,10 @@ def test_answer_stream_started_again_repeats_nothing(spark, sf001, tmp_path):
     first = stream_chat_answers(spark, sf001, str(tmp_path / "answers")).count()
     again = stream_chat_answers(spark, sf001, str(tmp_path / "answers")).count()
     assert first == again == answer_questions(spark, sf001).count() > 0
+
+
+def test_a_batch_of_prices_reads_the_trades_numbered_before(spark, sf001):
+    market = MarketData(spark, sf001)
+    market.trades = market.trades.where("row_id = 1")
+    symbols = market.trades.select("symbol").limit(2)
+    assert TouchedSymbols(market, materialize(symbols), market.prices).trades.count() == 2
